@@ -1,10 +1,12 @@
 """Weighted PageRank by power iteration on DataFrames.
 
-Each step joins the edge list with the current ranks (a shuffle join: neither
-side has a size bound) and sums contributions per destination.  The rank mass
-of pages without outgoing moves is spread evenly.  The rank table is
-checkpointed to the shared checkpoint folder every few steps, which cuts the
-plan's lineage and lets a lost executor recompute from the last checkpoint.
+Each step joins the transition list with the current ranks and sums the
+contributions per destination; the rank mass of pages without outgoing moves
+is spread evenly.  The rank table has one row per page.  It is broadcast to
+the transition list only while the page count, checked up front, is at most
+``broadcast_limit``; above that both sides are shuffle-joined.  Each step's
+ranks are cached, and every few steps they are checkpointed to the shared
+checkpoint folder, which cuts the lineage a lost executor has to replay.
 """
 
 from __future__ import annotations
@@ -19,51 +21,62 @@ def pagerank(
     dst: str,
     weight: str,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
-    max_iterations: int = 500,
-    check_every: int = 5,
+    tolerance: float = 1e-7,
+    max_iterations: int = 1000,
+    checkpoint_every: int = 10,
+    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """Stationary ranks ``(page, rank)`` of the weighted graph; ranks sum to 1.
 
-    Iterates until the L1 change of one step is below ``tolerance``; the
-    distance to the fixed point is then below ``tolerance * damping / (1 - damping)``.
+    Stops when one step changes the ranks by less than ``tolerance`` in L1
+    norm; the distance to the fixed point is then below
+    ``tolerance * damping / (1 - damping)``.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
-    nodes = e.select(F.col("src").alias("page")).union(e.select(F.col("dst").alias("page"))).distinct()
-    nodes = nodes.checkpoint()
+    out_weight = e.groupBy("src").agg(F.sum("w").alias("out_w"))
+    pages = e.select(F.col("src").alias("page")).union(e.select(F.col("dst").alias("page"))).distinct()
+    # One row per page with a flag for pages without outgoing moves.
+    nodes = (
+        pages.join(out_weight.select(F.col("src").alias("page"), F.lit(False).alias("dangling")), "page", "left")
+        .select("page", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+        .checkpoint()
+    )
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
-    out_weight = e.groupBy("src").agg(F.sum("w").alias("out_w"))
+        return nodes.select("page", F.lit(None).cast("double").alias("rank"))
+    small = n <= broadcast_limit
     transitions = (
         e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     )
-    dangling = nodes.join(out_weight.withColumnRenamed("src", "page"), "page", "left_anti").checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
-    previous = ranks
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for step in range(1, max_iterations + 1):
-        # Ranks are materialized every step, so each step's plan reads them once.
-        dangling_mass = dangling.join(ranks, "page").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        current = ranks.select(F.col("page").alias("src"), "rank")
         contrib = (
-            transitions.join(ranks.withColumnRenamed("page", "src"), "src")
+            transitions.join(F.broadcast(current) if small else current, "src")
             .groupBy(F.col("dst").alias("page"))
             .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
         )
-        ranks = nodes.join(contrib, "page", "left").select(
+        new_ranks = nodes.join(F.broadcast(contrib) if small else contrib, "page", "left").select(
             "page",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / F.lit(n))).alias(
-                "rank"
-            ),
-        ).checkpoint()
-        if step % check_every == 0:
-            change = (
-                ranks.join(previous.withColumnRenamed("rank", "_old"), "page")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-                .first()[0]
+            "dangling",
+            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(mass / n))).alias("rank"),
+        )
+        new_ranks = new_ranks.checkpoint() if step % checkpoint_every == 0 else new_ranks.persist()
+        # One job per step: next step's dangling mass and this step's change.
+        old = ranks.select("page", F.col("rank").alias("_old"))
+        stats = (
+            new_ranks.join(F.broadcast(old) if small else old, "page")
+            .agg(
+                F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass"),
+                F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
             )
-            previous = ranks
-            # The change over check_every steps bounds the change of the last step.
-            if change is not None and change < tolerance:
-                break
-    return ranks
+            .first()
+        )
+        ranks.unpersist()
+        ranks = new_ranks
+        mass = stats["mass"] or 0.0
+        if stats["change"] is not None and stats["change"] < tolerance:
+            break
+    return ranks.select("page", "rank")
