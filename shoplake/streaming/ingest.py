@@ -125,21 +125,33 @@ def append_unseen(
     return raw.sparkSession.read.parquet(target).filter(F.col("ingestion_timestamp") == stamp)
 
 
-def raw_with_appends(spark: SparkSession, source_dir: str, feed: Feed) -> tuple[DataFrame, str]:
-    """A feed's raw table as the source folder's rows plus rows appended by catch-up runs."""
-    appended = f"{store_dir(spark, source_dir)}/appended/{feed.bronze_table}"
+def raw_with_appends(spark: SparkSession, source_dir: str, feed: Feed, appended_root: str) -> tuple[DataFrame, str]:
+    """A feed's raw table: the source folder's rows plus rows appended under ``appended_root``."""
+    appended = f"{appended_root.rstrip('/')}/{feed.bronze_table}"
     raw = read_bronze(spark, source_dir, feed)
-    store = TableStore(spark, store_dir(spark, source_dir))
+    store = TableStore(spark, appended_root)
     fs, p = store._fs_path(appended)
     if fs.exists(p):
         raw = raw.unionByName(spark.read.parquet(appended))
     return raw, appended
 
 
-def resume_ingest(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
-    """Catch a raw table up with its topic, appending only unseen messages."""
+def catch_up_root(spark: SparkSession, source_dir: str) -> str:
+    """A new folder for the rows one catch-up run appends."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{store_dir(spark, source_dir)}/appended/{stamp}"
+
+
+def resume_ingest(spark: SparkSession, source_dir: str, feed: Feed, appended_root: str | None = None) -> DataFrame:
+    """Catch a raw table up with its topic, appending only unseen messages.
+
+    Appended rows go under ``appended_root``; pass the same folder on every run
+    so a rerun sees what earlier runs appended.  By default each call starts a
+    new folder, i.e. resumes from the raw table as the source folder holds it.
+    """
     use_utc(spark)
-    raw, appended = raw_with_appends(spark, source_dir, feed)
+    root = appended_root or catch_up_root(spark, source_dir)
+    raw, appended = raw_with_appends(spark, source_dir, feed, root)
     return append_unseen(raw, read_topic(spark, source_dir, feed), feed, appended)
 
 
