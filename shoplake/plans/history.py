@@ -82,3 +82,29 @@ def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     out = status_periods(read_bronze(spark, source_dir, ORDERS))
     return TableStore(spark, store_dir(spark, source_dir)).save_and_register("order_status_history", out)
+
+
+# Reference SQL (DuckDB) over the raw table views.
+def _reference_sql() -> str:
+    from shoplake.plans.silver import EVENT_TIME_SQL
+
+    allowed = ", ".join(f"'{v}'" for v in ORDERS.allowed_values)
+    required = " AND ".join(f"{c} IS NOT NULL" for c, _ in ORDERS.required)
+    msgs = (
+        f"SELECT *, {EVENT_TIME_SQL} AS event_time FROM orders_bronze "
+        f"WHERE {required} AND amount > 0 AND status IN ({allowed})"
+    )
+    return (
+        f"SELECT order_id, "
+        f"arg_max(status, (event_time, kafka_partition, kafka_offset)) AS status, "
+        f"arg_max(user_id, (event_time, kafka_partition, kafka_offset)) AS user_id, "
+        f"arg_max(product_id, (event_time, kafka_partition, kafka_offset)) AS product_id, "
+        f"arg_max(amount, (event_time, kafka_partition, kafka_offset)) AS amount, "
+        f"max(event_time) AS status_time, "
+        f"count(DISTINCT (kafka_partition, kafka_offset)) AS messages, "
+        f"arg_min(status, (event_time, kafka_partition, kafka_offset)) AS first_status "
+        f"FROM ({msgs}) WHERE event_time IS NOT NULL GROUP BY order_id"
+    )
+
+
+ORDER_LATEST_STATUS_SQL = _reference_sql()

@@ -373,3 +373,101 @@ def offset_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
             for f in FEEDS.values()
         ]
     )
+
+
+# Reference SQL (DuckDB) over the raw table views.
+_FEED_IDS = (("orders", "order_id", "status"), ("sessions", "session_id", "device"), ("inventory", "event_id", "action"))
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{f}_bronze' AS table_name, CAST({k} AS VARCHAR) AS value, count(*) AS n "
+    f"FROM {f}_bronze WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
+    for f, k, _ in _FEED_IDS
+)
+
+CHECK_NOT_NULL_SQL = "SELECT * FROM orders_bronze WHERE user_id IS NULL"
+
+CHECK_ACCEPTED_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{FEEDS[f].bronze_table}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS n "
+    f"FROM {FEEDS[f].bronze_table} WHERE {c} IS NOT NULL AND {c} NOT IN ("
+    + ", ".join(f"'{v}'" for v in FEEDS[f].allowed_values)
+    + f") GROUP BY {c}"
+    for f, _, c in _FEED_IDS
+)
+
+RAW_TABLE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS \"table\", (SELECT count(*) FROM {f}_bronze) AS row_count, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{f}_bronze') AS column_count, "
+    f"(SELECT string_agg(column_name, ', ' ORDER BY ordinal_position) FROM information_schema.columns "
+    f"WHERE table_name = '{f}_bronze') AS schema"
+    for f, _, _ in _FEED_IDS
+)
+
+LATEST_INGESTED_ORDERS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY ingestion_timestamp DESC, kafka_offset DESC, "
+    "kafka_partition DESC) AS INTEGER) AS rank, * FROM orders_bronze "
+    "ORDER BY ingestion_timestamp DESC, kafka_offset DESC, kafka_partition DESC LIMIT 10"
+)
+
+REINGESTED_MESSAGES_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, kafka_partition, kafka_offset, count(*) AS copies, "
+    f"count(DISTINCT ingestion_timestamp) AS ingestions, min(ingestion_timestamp) AS first_ingested, "
+    f"max(ingestion_timestamp) AS last_ingested FROM {f}_bronze "
+    f"GROUP BY kafka_partition, kafka_offset HAVING count(*) > 1"
+    for f, _, _ in _FEED_IDS
+)
+
+
+def _duplicate_sql(feed: Feed) -> str:
+    payload = ", ".join(feed.payload_columns)
+    return (
+        f"SELECT '{feed.name}' AS feed, count_if(k IS NOT NULL) AS ids, "
+        f"count_if(k IS NOT NULL AND rows > 1) AS repeated_ids, "
+        f"count_if(k IS NOT NULL AND rows > 1 AND positions = 1) AS same_position, "
+        f"count_if(k IS NOT NULL AND rows > 1 AND positions > 1 AND payloads = 1) AS identical_payload, "
+        f"count_if(k IS NOT NULL AND rows > 1 AND positions > 1 AND payloads > 1) AS conflicting, "
+        f"CAST(coalesce(sum(rows) FILTER (WHERE k IS NULL), 0) AS BIGINT) AS null_id_rows FROM ("
+        f"SELECT {feed.key} AS k, count(*) AS rows, "
+        f"count(DISTINCT (kafka_partition, kafka_offset)) AS positions, "
+        f"count(DISTINCT ({payload})) AS payloads FROM {feed.bronze_table} GROUP BY {feed.key})"
+    )
+
+
+DUPLICATE_MESSAGE_REPORT_SQL = " UNION ALL ".join(_duplicate_sql(f) for f in FEEDS.values())
+
+
+def _data_tests_sql() -> str:
+    from shoplake.plans.marts import (
+        DIM_PRODUCTS_SQL,
+        DIM_USERS_SQL,
+        FACT_ORDERS_SQL,
+        STG_INVENTORY_SQL,
+        STG_ORDERS_SQL,
+        STG_SESSIONS_SQL,
+    )
+
+    models = {
+        "stg_orders": STG_ORDERS_SQL,
+        "stg_sessions": STG_SESSIONS_SQL,
+        "stg_inventory": STG_INVENTORY_SQL,
+        "fact_orders": FACT_ORDERS_SQL,
+        "dim_products": DIM_PRODUCTS_SQL,
+        "dim_users": DIM_USERS_SQL,
+    }
+    allowed = ", ".join(f"'{v}'" for v in ORDERS.allowed_values)
+    parts = []
+    for model, column, test in DATA_TESTS:
+        src = f"({models[model]})"
+        if test == "unique":
+            failures = f"(SELECT count(*) FROM (SELECT {column} FROM {src} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1))"
+        elif test == "not_null":
+            failures = f"(SELECT count(*) FROM {src} WHERE {column} IS NULL)"
+        else:
+            failures = f"(SELECT count(DISTINCT {column}) FROM {src} WHERE {column} IS NOT NULL AND {column} NOT IN ({allowed}))"
+        parts.append(
+            f"SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test, "
+            f"CAST({failures} AS BIGINT) AS failures, {failures} = 0 AS passed"
+        )
+    return " UNION ALL ".join(parts)
+
+
+DATA_TESTS_SQL = _data_tests_sql()

@@ -336,3 +336,33 @@ def order_value_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distribution of clean order amounts over fixed value bands, per status."""
     use_utc(spark)
     return value_bands(staged(spark, source_dir, ORDERS))
+
+
+# Reference SQL (DuckDB) over the raw table views.
+def _reference_sql() -> dict[str, str]:
+    from shoplake.plans.marts import FACT_ORDERS_SQL, _mean_sql, _money_sql, _pct_sql
+
+    fact = f"({FACT_ORDERS_SQL})"
+    money = _money_sql("amount")
+    daily = (
+        f"SELECT CAST(order_date AS DATE) AS order_date, product_id, count(*) AS orders, "
+        f"CAST(coalesce(sum({money}), 0) AS DOUBLE) AS revenue, "
+        f"CAST(coalesce(sum({money}) FILTER (WHERE status = 'delivered'), 0) AS DOUBLE) AS delivered_revenue, "
+        f"count_if(status = 'cancelled') AS cancelled "
+        f"FROM {fact} WHERE order_date IS NOT NULL GROUP BY 1, 2"
+    )
+    monthly = (
+        f"SELECT order_month, orders, buyers, CAST(revenue AS DOUBLE) AS revenue, "
+        f"{_mean_sql('revenue', 'priced')} AS avg_order_value, "
+        f"{_pct_sql('cancelled', 'orders')} AS cancellation_rate_pct, completed FROM ("
+        f"SELECT order_month, count(*) AS orders, count(DISTINCT user_id) AS buyers, "
+        f"coalesce(sum({money}), 0) AS revenue, count({money}) AS priced, "
+        f"count_if(status = 'cancelled') AS cancelled, count_if(status = 'delivered') AS completed "
+        f"FROM {fact} WHERE order_month IS NOT NULL GROUP BY order_month)"
+    )
+    return {"daily_product_revenue": daily, "monthly_order_summary": monthly}
+
+
+_REFERENCE = _reference_sql()
+DAILY_PRODUCT_REVENUE_SQL = _REFERENCE["daily_product_revenue"]
+MONTHLY_ORDER_SUMMARY_SQL = _REFERENCE["monthly_order_summary"]
