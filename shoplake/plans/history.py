@@ -84,8 +84,8 @@ def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return TableStore(spark, store_dir(spark, source_dir)).save_and_register("order_status_history", out)
 
 
-# Reference SQL (DuckDB) over the raw table views.
-def _reference_sql() -> str:
+# Expected-result SQL (DuckDB) over the raw table views.
+def _expected_sql() -> str:
     from shoplake.plans.silver import EVENT_TIME_SQL
 
     allowed = ", ".join(f"'{v}'" for v in ORDERS.allowed_values)
@@ -107,4 +107,4 @@ def _reference_sql() -> str:
     )
 
 
-ORDER_LATEST_STATUS_SQL = _reference_sql()
+ORDER_LATEST_STATUS_SQL = _expected_sql()

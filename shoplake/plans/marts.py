@@ -155,7 +155,7 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
-# Reference SQL (DuckDB) for the marts over the raw table views.
+# Expected-result SQL (DuckDB) for the marts over the raw table views.
 def _stg_sql(clean_sql: str, time_name: str) -> str:
     return f"SELECT * RENAME (timestamp AS {time_name}) FROM ({clean_sql})"
 

@@ -375,7 +375,7 @@ def offset_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw table views.
+# Expected-result SQL (DuckDB) over the raw table views.
 _FEED_IDS = (("orders", "order_id", "status"), ("sessions", "session_id", "device"), ("inventory", "event_id", "action"))
 
 CHECK_UNIQUE_SQL = " UNION ALL ".join(

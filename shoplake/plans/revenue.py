@@ -338,8 +338,8 @@ def order_value_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     return value_bands(staged(spark, source_dir, ORDERS))
 
 
-# Reference SQL (DuckDB) over the raw table views.
-def _reference_sql() -> dict[str, str]:
+# Expected-result SQL (DuckDB) over the raw table views.
+def _expected_sql() -> dict[str, str]:
     from shoplake.plans.marts import FACT_ORDERS_SQL, _mean_sql, _money_sql, _pct_sql
 
     fact = f"({FACT_ORDERS_SQL})"
@@ -363,6 +363,6 @@ def _reference_sql() -> dict[str, str]:
     return {"daily_product_revenue": daily, "monthly_order_summary": monthly}
 
 
-_REFERENCE = _reference_sql()
-DAILY_PRODUCT_REVENUE_SQL = _REFERENCE["daily_product_revenue"]
-MONTHLY_ORDER_SUMMARY_SQL = _REFERENCE["monthly_order_summary"]
+_EXPECTED = _expected_sql()
+DAILY_PRODUCT_REVENUE_SQL = _EXPECTED["daily_product_revenue"]
+MONTHLY_ORDER_SUMMARY_SQL = _EXPECTED["monthly_order_summary"]

@@ -171,9 +171,9 @@ def inventory_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return rejects(spark, source_dir, INVENTORY)
 
 
-# Reference SQL (DuckDB) for the clean tables, without the run-time stamp.
+# Expected-result SQL (DuckDB) for the clean tables, without the run-time stamp.
 # Each is a SELECT over the raw table view named ``<feed>_bronze``; other
-# queries' reference SQL embeds them as CTEs.
+# queries' expected-result SQL embeds them as CTEs.
 def _event_time_sql(col: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({col}, "

@@ -1,4 +1,4 @@
-"""Reports, checks and analytics against their reference SQL on real and dirty inputs."""
+"""Reports, checks and analytics against their expected-result SQL on real and dirty inputs."""
 
 from __future__ import annotations
 
@@ -29,12 +29,12 @@ from tests.oracle import assert_matches_sql
         (history.order_latest_status, history.ORDER_LATEST_STATUS_SQL),
     ],
 )
-def test_matches_reference_sql(spark, source, job, sql):
+def test_matches_expected_sql(spark, source, job, sql):
     df = job(spark, data_dir(source))
     assert assert_matches_sql(df, sql, data_dir(source)) >= 0
 
 
-def test_latest_ingested_orders_matches_reference(spark):
+def test_latest_ingested_orders_matches_expected(spark):
     src = data_dir("sf0.01")
     df = quality.latest_ingested_orders(spark, src)
     assert assert_matches_sql(df, quality.LATEST_INGESTED_ORDERS_SQL, src) == 10

@@ -1,4 +1,4 @@
-"""Clean tables, staging and marts against their reference SQL on real and dirty inputs."""
+"""Clean tables, staging and marts against their expected-result SQL on real and dirty inputs."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ SOURCES = ["sf0.01", "odd"]
         (silver.silver_inventory, silver.CLEAN_INVENTORY_SQL),
     ],
 )
-def test_clean_tables_match_reference(spark, source, job, sql):
+def test_clean_tables_match_expected(spark, source, job, sql):
     df = job(spark, data_dir(source)).drop("processed_timestamp")
     assert assert_matches_sql(df, sql, data_dir(source)) > 0
 
@@ -39,7 +39,7 @@ def test_clean_tables_match_reference(spark, source, job, sql):
         (silver.inventory_rejects, silver.INVENTORY_REJECTS_SQL),
     ],
 )
-def test_marts_and_audits_match_reference(spark, source, job, sql):
+def test_marts_and_audits_match_expected(spark, source, job, sql):
     df = job(spark, data_dir(source))
     assert assert_matches_sql(df, sql, data_dir(source)) > 0
 
