@@ -77,11 +77,34 @@ def status_periods(raw: DataFrame) -> DataFrame:
     )
 
 
-def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the status history of every order."""
+def merge_status_history(store: TableStore, raw: DataFrame, since, name: str = "order_status_history") -> DataFrame:
+    """Merge the status periods of orders touched by raw rows ingested after ``since``.
+
+    Periods of a touched order are recomputed from all of its valid messages
+    and replace its stored periods, which closes its previous current period
+    (or splits a period when a late message lands inside it).  Orders not
+    touched keep their stored rows.  The result equals a full rebuild.
+    """
+    touched = raw.filter(F.col("ingestion_timestamp") > since).select("order_id").distinct()
+    fresh = status_periods(raw.join(touched, "order_id", "left_semi"))
+    current = store.read(name)
+    kept = current.join(touched, "order_id", "left_anti")
+    store.write(name, kept.unionByName(fresh))
+    return store.read(name)
+
+
+def order_status_history(
+    spark: SparkSession, source_dir: str, cut: str = "2026-06-15T00:00:00Z"
+) -> DataFrame:
+    """Status history of every order, stored and then merged with the raw rows newer than ``cut``."""
     use_utc(spark)
-    out = status_periods(read_bronze(spark, source_dir, ORDERS))
-    return TableStore(spark, store_dir(spark, source_dir)).save_and_register("order_status_history", out)
+    raw = read_bronze(spark, source_dir, ORDERS)
+    since = F.to_timestamp(F.lit(cut))
+    store = TableStore(spark, store_dir(spark, source_dir))
+    store.write("order_status_history", status_periods(raw.filter(F.col("ingestion_timestamp") <= since)))
+    out = merge_status_history(store, raw, since)
+    out.createOrReplaceTempView("order_status_history")
+    return out
 
 
 # Expected-result SQL (DuckDB) over the raw table views.

@@ -181,3 +181,10 @@ def test_stock_balance_is_running_sum_of_net_change(spark):
     bal = _pdf(inventory.balances(stg)).sort_values(["product_id", "warehouse_id", "day"])
     running = bal.groupby(["product_id", "warehouse_id"]).net_change.cumsum()
     assert (running.values == bal.balance.values).all()
+
+
+def test_status_history_merge_equals_full_rebuild(spark):
+    src = data_dir("sf0.01")
+    merged = history.order_status_history(spark, src)
+    full = history.status_periods(spark.read.parquet(f"{src}/orders_bronze.parquet"))
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
