@@ -169,11 +169,14 @@ def live_preview_rows(envelopes: DataFrame, start: str = PREVIEW_START) -> DataF
     return decode_envelopes(arriving, ORDERS).select(*ORDERS.payload_columns)
 
 
-def start_live_preview(spark: SparkSession, source_dir: str, fmt: str = "parquet", options=None) -> StreamingQuery:
+def start_live_preview(
+    spark: SparkSession, source_dir: str, fmt: str = "parquet", options=None, available_now: bool = False
+) -> StreamingQuery:
     """Print newly arriving order messages untruncated; nothing is stored.
 
     Against Kafka the stream starts at the latest offset.  Against envelope
-    files it prints the messages from :data:`PREVIEW_START` on.
+    files it prints the messages from :data:`PREVIEW_START` on.  With
+    ``available_now`` it prints what is there and stops.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -182,7 +185,10 @@ def start_live_preview(spark: SparkSession, source_dir: str, fmt: str = "parquet
         rows = decode_envelopes(stream, ORDERS).select(*ORDERS.payload_columns)
     else:
         rows = live_preview_rows(topic_stream(spark, source_dir, ORDERS, fmt, opts))
-    return rows.writeStream.format("console").option("truncate", False).start()
+    writer = rows.writeStream.format("console").option("truncate", False)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def orders_live_preview(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -88,3 +88,12 @@ def test_quarantine_reasons(spark):
     ).withColumn("topic", F.lit("orders")).withColumn("timestamp", F.current_timestamp())
     got = {r["offset"]: r["reason"] for r in ingest.quarantine(envelopes, ORDERS).collect()}
     assert got == {1: "null_value", 2: "not_utf8", 3: "not_json_object", 4: "not_json_object", 5: "no_known_field"}
+
+
+def test_live_preview_runs_over_the_topic_and_stores_nothing(spark):
+    src = data_dir("sf0.001")
+    query = ingest.start_live_preview(spark, src, available_now=True)
+    query.awaitTermination()
+    read = sum(p["numInputRows"] for p in query.recentProgress)
+    assert read == read_topic(spark, src, ORDERS).count()
+    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
