@@ -118,3 +118,11 @@ def approx_distinct_buyers_per_product(spark: SparkSession, source_dir: str) ->
     """Estimated distinct buyers per product and month."""
     use_utc(spark)
     return distinct_buyers(build_fact_orders(staged(spark, source_dir, ORDERS)))
+
+
+# Expected-result SQL (DuckDB): the heavy-hitter counts are exact.
+HEAVY_HITTER_USERS_SQL = (
+    "SELECT user_id, count(*) AS views, 100.0 * count(*) / (SELECT count(*) FROM sessions_bronze) AS share_pct "
+    "FROM sessions_bronze WHERE user_id IS NOT NULL GROUP BY user_id "
+    "HAVING count(*) >= 0.01 * (SELECT count(*) FROM sessions_bronze)"
+)

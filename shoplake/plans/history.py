@@ -131,3 +131,27 @@ def _expected_sql() -> str:
 
 
 ORDER_LATEST_STATUS_SQL = _expected_sql()
+
+
+def _history_sql() -> str:
+    from shoplake.plans.silver import EVENT_TIME_SQL
+
+    allowed = ", ".join(f"'{v}'" for v in ORDERS.allowed_values)
+    required = " AND ".join(f"{c} IS NOT NULL" for c, _ in ORDERS.required)
+    msgs = (
+        f"SELECT * FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM orders_bronze "
+        f"WHERE {required} AND amount > 0 AND status IN ({allowed})) WHERE event_time IS NOT NULL"
+    )
+    order = "ORDER BY event_time, kafka_partition, kafka_offset"
+    return (
+        f"SELECT order_id, status, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY version) AS valid_to, "
+        f"lead(version) OVER (PARTITION BY order_id ORDER BY version) IS NULL AS is_current, "
+        f"CAST(version AS INTEGER) AS version FROM ("
+        f"SELECT order_id, version, first(status) AS status, min(event_time) AS valid_from FROM ("
+        f"SELECT *, sum(CASE WHEN prev IS NULL OR prev <> status THEN 1 ELSE 0 END) OVER (PARTITION BY order_id {order} "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version FROM ("
+        f"SELECT *, lag(status) OVER (PARTITION BY order_id {order}) AS prev FROM ({msgs}))) GROUP BY 1, 2)"
+    )
+
+
+ORDER_STATUS_HISTORY_SQL = _history_sql()

@@ -471,3 +471,87 @@ def _data_tests_sql() -> str:
 
 
 DATA_TESTS_SQL = _data_tests_sql()
+
+
+def _expected_report_sql() -> dict[str, str]:
+    from shoplake.plans.silver import EVENT_TIME_SQL, survivors_sql
+
+    ts = EVENT_TIME_SQL
+    zone = r"regexp_matches(timestamp, '(Z|[+-]\d{2}:\d{2})$')"
+    out: dict[str, str] = {}
+    out["event_time_parse_report"] = " UNION ALL ".join(
+        f"SELECT '{f.name}' AS feed, count(*) AS raw_rows, count_if(timestamp IS NULL) AS null_text, "
+        f"count_if(timestamp IS NOT NULL AND t IS NULL) AS unparseable, "
+        f"count_if(t IS NOT NULL AND {zone}) AS with_offset, "
+        f"count_if(t IS NOT NULL AND NOT {zone}) AS parsed, min(t) AS earliest, max(t) AS latest "
+        f"FROM (SELECT timestamp, {ts} AS t FROM {f.bronze_table})"
+        for f in FEEDS.values()
+    )
+
+    def breaks(f: Feed) -> dict[str, str]:
+        others = " OR ".join(f"{c} IS NULL" for c, _ in f.required if c != f.key)
+        allowed = ", ".join(f"'{v}'" for v in f.allowed_values)
+        return {
+            "null_key": f"{f.key} IS NULL",
+            "null_required": f"({others})",
+            "not_positive": f"({f.positive} IS NOT NULL AND NOT ({f.positive} > 0))",
+            "not_allowed": f"({f.allowed_column} IS NULL OR {f.allowed_column} NOT IN ({allowed}))",
+            "bad_time": f"(timestamp IS NOT NULL AND ({ts}) IS NULL)",
+        }
+
+    parts = []
+    for f in FEEDS.values():
+        b = breaks(f)
+        counts = ", ".join(f"count_if({cond}) AS {name}" for name, cond in b.items())
+        clean = " OR ".join(b.values())
+        parts.append(
+            f"SELECT '{f.name}' AS feed, CAST(ingestion_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, "
+            f"count(*) AS rows, {counts}, count_if(NOT ({clean})) / count(*) AS clean_share "
+            f"FROM {f.bronze_table} GROUP BY 2"
+        )
+    out["daily_quality_scorecard"] = " UNION ALL ".join(parts)
+    out["late_arrival_report"] = " UNION ALL ".join(
+        f"SELECT '{f.name}' AS feed, CAST(t AS DATE) AS event_day, count(*) AS events, "
+        f"count_if(lag > 3600000000) AS late_1h, count_if(lag > 86400000000) AS late_1d, "
+        f"count_if(lag < 0) AS early, CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_lag_seconds "
+        f"FROM (SELECT t, epoch_us(ingestion_timestamp) - epoch_us(t) AS lag FROM ({survivors_sql(f)}) "
+        f"WHERE t IS NOT NULL) GROUP BY 2"
+        for f in FEEDS.values()
+    )
+    gap_parts = []
+    for f in FEEDS.values():
+        gap_parts.append(
+            f"SELECT '{f.name}' AS feed, CAST(coalesce(t.partition, r.partition) AS INTEGER) AS partition, "
+            f"coalesce(t.topic_messages, 0) AS topic_messages, coalesce(t.missing, 0) AS missing, "
+            f"coalesce(r.doubled, 0) AS doubled, r.max_raw_offset, coalesce(r.raw_rows, 0) AS raw_rows FROM ("
+            f"SELECT m.partition, count(*) AS topic_messages, count_if(h.partition IS NULL) AS missing "
+            f"FROM {f.topic_table} m LEFT JOIN (SELECT DISTINCT kafka_partition AS partition, kafka_offset AS \"offset\" "
+            f"FROM {f.bronze_table}) h ON m.partition = h.partition AND m.\"offset\" = h.\"offset\" "
+            f"WHERE m.timestamp <= (SELECT max(ingestion_timestamp) FROM {f.bronze_table}) GROUP BY m.partition) t "
+            f"FULL OUTER JOIN (SELECT partition, count_if(copies > 1) AS doubled, max(\"offset\") AS max_raw_offset, "
+            f"CAST(sum(copies) AS BIGINT) AS raw_rows FROM (SELECT kafka_partition AS partition, kafka_offset AS \"offset\", "
+            f"count(*) AS copies FROM {f.bronze_table} GROUP BY 1, 2) GROUP BY partition) r ON t.partition = r.partition"
+        )
+    out["offset_gap_report"] = " UNION ALL ".join(gap_parts)
+    fresh = []
+    for f in FEEDS.values():
+        fresh.append(
+            f"SELECT '{f.name}' AS feed, li AS last_ingested, le AS last_event, lm AS last_message, "
+            f"CAST(greatest(floor((epoch_us(lm) - epoch_us(li)) / 1000000), 0) AS BIGINT) AS ingest_lag_seconds, "
+            f"pending AS pending_messages, coalesce(floor((epoch_us(lm) - epoch_us(li)) / 1000000) > 3600, false) AS stale "
+            f"FROM (SELECT (SELECT max(ingestion_timestamp) FROM {f.bronze_table}) AS li, "
+            f"(SELECT max(t) FROM (SELECT {ts} AS t FROM {f.bronze_table}) WHERE t <= TIMESTAMP '2026-07-01 00:00:00') AS le, "
+            f"(SELECT max(timestamp) FROM {f.topic_table}) AS lm, "
+            f"(SELECT count(*) FROM {f.topic_table} m WHERE NOT EXISTS (SELECT 1 FROM {f.bronze_table} b "
+            f"WHERE b.kafka_partition = m.partition AND b.kafka_offset = m.\"offset\")) AS pending)"
+        )
+    out["freshness_check"] = " UNION ALL ".join(fresh)
+    return out
+
+
+_EXPECTED_REPORTS = _expected_report_sql()
+EVENT_TIME_PARSE_REPORT_SQL = _EXPECTED_REPORTS["event_time_parse_report"]
+DAILY_QUALITY_SCORECARD_SQL = _EXPECTED_REPORTS["daily_quality_scorecard"]
+LATE_ARRIVAL_REPORT_SQL = _EXPECTED_REPORTS["late_arrival_report"]
+OFFSET_GAP_REPORT_SQL = _EXPECTED_REPORTS["offset_gap_report"]
+FRESHNESS_CHECK_SQL = _EXPECTED_REPORTS["freshness_check"]

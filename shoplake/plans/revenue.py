@@ -340,7 +340,7 @@ def order_value_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB) over the raw table views.
 def _expected_sql() -> dict[str, str]:
-    from shoplake.plans.marts import FACT_ORDERS_SQL, _mean_sql, _money_sql, _pct_sql
+    from shoplake.plans.marts import FACT_ORDERS_SQL, STG_ORDERS_SQL, _mean_sql, _money_sql, _pct_sql
 
     fact = f"({FACT_ORDERS_SQL})"
     money = _money_sql("amount")
@@ -360,9 +360,105 @@ def _expected_sql() -> dict[str, str]:
         f"count_if(status = 'cancelled') AS cancelled, count_if(status = 'delivered') AS completed "
         f"FROM {fact} WHERE order_month IS NOT NULL GROUP BY order_month)"
     )
-    return {"daily_product_revenue": daily, "monthly_order_summary": monthly}
+    pid = "product_id"
+    top = (
+        f"SELECT order_month, CAST(rank AS INTEGER) AS rank, product_id, CAST(revenue AS DOUBLE) AS revenue, orders, "
+        f"CASE WHEN month_revenue > 0 THEN ((2 * 10000 * CAST(revenue * 100 AS HUGEINT) + CAST(month_revenue * 100 AS HUGEINT)) "
+        f"// (2 * CAST(month_revenue * 100 AS HUGEINT))) / 100.0 END AS revenue_share_pct FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY revenue DESC, {pid}) AS rank, "
+        f"sum(revenue) OVER (PARTITION BY order_month) AS month_revenue FROM ("
+        f"SELECT order_month, {pid}, coalesce(sum({money}), 0) AS revenue, count(*) AS orders FROM {fact} "
+        f"WHERE order_month IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 10"
+    )
+    profile = (
+        f"SELECT order_day_of_week, order_hour, orders, CAST(revenue AS DOUBLE) AS revenue, "
+        f"{_mean_sql('revenue', 'priced')} AS avg_order_value, {_pct_sql('orders', 'total')} AS share_pct FROM ("
+        f"SELECT order_day_of_week, order_hour, count(*) AS orders, coalesce(sum({money}), 0) AS revenue, "
+        f"count({money}) AS priced, (SELECT count(*) FROM {fact} WHERE order_timestamp IS NOT NULL) AS total "
+        f"FROM {fact} WHERE order_timestamp IS NOT NULL GROUP BY 1, 2)"
+    )
+    months = (
+        f"SELECT user_id, order_month, count(*) AS month_orders FROM {fact} "
+        f"WHERE order_month IS NOT NULL GROUP BY 1, 2"
+    )
+    firsts = f"SELECT user_id, min(order_month) AS first_month FROM ({months}) GROUP BY 1"
+    cohort = (
+        f"SELECT cohort_month, months_since, cohort_size, active_users, "
+        f"{_pct_sql('active_users', 'cohort_size')} AS retention_pct FROM ("
+        f"SELECT f.first_month AS cohort_month, CAST(date_diff('month', f.first_month, m.order_month) AS INTEGER) AS months_since, "
+        f"count(*) AS active_users, any_value(s.cohort_size) AS cohort_size FROM ({months}) m JOIN ({firsts}) f USING (user_id) "
+        f"JOIN (SELECT first_month, count(*) AS cohort_size FROM ({firsts}) GROUP BY 1) s ON s.first_month = f.first_month "
+        f"GROUP BY 1, 2)"
+    )
+    ret = '"returning"'  # a reserved word in DuckDB
+    returning = (
+        f"SELECT order_month, buyers, {ret}, buyers - {ret} AS new_buyers, multi_order, "
+        f"{_pct_sql(ret, 'buyers')} AS returning_pct FROM ("
+        f"SELECT m.order_month, count(*) AS buyers, count_if(m.order_month > f.first_month) AS {ret}, "
+        f"count_if(m.month_orders >= 2) AS multi_order FROM ({months}) m JOIN ({firsts}) f USING (user_id) GROUP BY 1)"
+    )
+    band = " ".join(
+        f"WHEN c < {upper} THEN '{label}'" for (label, _), (_, upper) in zip(VALUE_BANDS, VALUE_BANDS[1:])
+    )
+    bands = (
+        f"SELECT status, band, orders, CAST(revenue AS DOUBLE) AS revenue, "
+        f"{_pct_sql('orders', 'status_orders')} AS share_pct FROM ("
+        f"SELECT *, sum(orders) OVER (PARTITION BY status) AS status_orders FROM ("
+        f"SELECT status, CASE WHEN c IS NULL THEN 'invalid' {band} ELSE '{VALUE_BANDS[-1][0]}' END AS band, "
+        f"count(*) AS orders, coalesce(sum(c), 0) AS revenue FROM (SELECT status, {money} AS c FROM ({STG_ORDERS_SQL})) "
+        f"GROUP BY 1, 2))"
+    )
+    per_day = (
+        f"SELECT product_id, CAST(order_date AS DATE) AS day, count(*) AS orders, coalesce(sum({money}), 0) AS revenue "
+        f"FROM {fact} WHERE order_date IS NOT NULL GROUP BY 1, 2"
+    )
+    rolling = (
+        f"SELECT product_id, day, orders, CAST(revenue AS DOUBLE) AS revenue, "
+        f"CAST(sum(orders) OVER w AS BIGINT) AS orders_7d, CAST(sum(revenue) OVER w AS DOUBLE) AS revenue_7d FROM ("
+        f"SELECT c.product_id, c.day, coalesce(p.orders, 0) AS orders, coalesce(p.revenue, 0) AS revenue FROM ("
+        f"SELECT product_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day "
+        f"FROM ({per_day}) GROUP BY product_id) c LEFT JOIN ({per_day}) p USING (product_id, day)) "
+        f"WINDOW w AS (PARTITION BY product_id ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    )
+    from shoplake.plans.marts import DIM_USERS_SQL
+
+    spenders = (
+        f"SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, user_id) AS INTEGER) AS rank, user_id, "
+        f"total_spent, total_orders, avg_order_value, total_sessions FROM ({DIM_USERS_SQL}) "
+        f"ORDER BY total_spent DESC, user_id LIMIT 100"
+    )
+    score = "CAST(1 + floor(5 * (row_number() OVER (ORDER BY {m}) - 1) / count(*) OVER ()) AS INTEGER)"
+    rfm = (
+        f"SELECT user_id, recency_days, frequency, CAST(monetary AS DOUBLE) AS monetary, r_score, f_score, m_score, "
+        f"CAST(r_score * 100 + f_score * 10 + m_score AS INTEGER) AS rfm FROM ("
+        f"SELECT *, {score.format(m='recency_days DESC, user_id')} AS r_score, "
+        f"{score.format(m='frequency, user_id')} AS f_score, {score.format(m='monetary, user_id')} AS m_score FROM ("
+        f"SELECT user_id, CAST(floor((epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(max(order_timestamp))) "
+        f"/ 86400000000) AS BIGINT) AS recency_days, count(*) AS frequency, coalesce(sum({money}), 0) AS monetary "
+        f"FROM {fact} WHERE order_timestamp IS NOT NULL GROUP BY user_id))"
+    )
+    return {
+        "top_spenders": spenders,
+        "user_rfm_scores": rfm,
+        "daily_product_revenue": daily,
+        "monthly_order_summary": monthly,
+        "monthly_top_products": top,
+        "order_hour_weekday_profile": profile,
+        "cohort_retention": cohort,
+        "returning_buyers_monthly": returning,
+        "order_value_bands": bands,
+        "product_revenue_rolling_7d": rolling,
+    }
 
 
 _EXPECTED = _expected_sql()
 DAILY_PRODUCT_REVENUE_SQL = _EXPECTED["daily_product_revenue"]
 MONTHLY_ORDER_SUMMARY_SQL = _EXPECTED["monthly_order_summary"]
+MONTHLY_TOP_PRODUCTS_SQL = _EXPECTED["monthly_top_products"]
+TOP_SPENDERS_SQL = _EXPECTED["top_spenders"]
+USER_RFM_SCORES_SQL = _EXPECTED["user_rfm_scores"]
+ORDER_HOUR_WEEKDAY_PROFILE_SQL = _EXPECTED["order_hour_weekday_profile"]
+COHORT_RETENTION_SQL = _EXPECTED["cohort_retention"]
+RETURNING_BUYERS_MONTHLY_SQL = _EXPECTED["returning_buyers_monthly"]
+ORDER_VALUE_BANDS_SQL = _EXPECTED["order_value_bands"]
+PRODUCT_REVENUE_ROLLING_7D_SQL = _EXPECTED["product_revenue_rolling_7d"]

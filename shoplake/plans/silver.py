@@ -204,6 +204,19 @@ def _clean_sql(feed: Feed) -> str:
     )
 
 
+def survivors_sql(feed: Feed) -> str:
+    """Valid dedup survivors with every raw column and the parsed event time ``t``."""
+    required = " AND ".join(f"{c} IS NOT NULL" for c, _ in feed.required)
+    allowed = ", ".join(f"'{v}'" for v in feed.allowed_values)
+    return (
+        f"SELECT *, {_event_time_sql('timestamp')} AS t FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY {feed.key} "
+        f"ORDER BY {_survivor_order_sql(feed)}) AS rn FROM {feed.bronze_table}) d "
+        f"WHERE rn = 1 AND {required} AND {feed.positive} > 0 "
+        f"AND {feed.allowed_column} IN ({allowed})"
+    )
+
+
 EVENT_TIME_SQL = _event_time_sql("timestamp")
 CLEAN_ORDERS_SQL = _clean_sql(ORDERS)
 CLEAN_SESSIONS_SQL = _clean_sql(SESSIONS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplake.plans import browsing, history, inventory, quality, revenue
+from shoplake.plans import browsing, estimates, history, inventory, quality, revenue
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -27,6 +27,31 @@ from tests.oracle import assert_matches_sql
         (browsing.hourly_traffic, browsing.HOURLY_TRAFFIC_SQL),
         (browsing.device_mix_daily, browsing.DEVICE_MIX_DAILY_SQL),
         (history.order_latest_status, history.ORDER_LATEST_STATUS_SQL),
+        (history.order_status_history, history.ORDER_STATUS_HISTORY_SQL),
+        (quality.event_time_parse_report, quality.EVENT_TIME_PARSE_REPORT_SQL),
+        (quality.daily_quality_scorecard, quality.DAILY_QUALITY_SCORECARD_SQL),
+        (quality.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
+        (quality.offset_gap_report, quality.OFFSET_GAP_REPORT_SQL),
+        (quality.freshness_check, quality.FRESHNESS_CHECK_SQL),
+        (revenue.monthly_top_products, revenue.MONTHLY_TOP_PRODUCTS_SQL),
+        (revenue.order_hour_weekday_profile, revenue.ORDER_HOUR_WEEKDAY_PROFILE_SQL),
+        (revenue.cohort_retention, revenue.COHORT_RETENTION_SQL),
+        (revenue.returning_buyers_monthly, revenue.RETURNING_BUYERS_MONTHLY_SQL),
+        (revenue.order_value_bands, revenue.ORDER_VALUE_BANDS_SQL),
+        (revenue.product_revenue_rolling_7d, revenue.PRODUCT_REVENUE_ROLLING_7D_SQL),
+        (revenue.top_spenders, revenue.TOP_SPENDERS_SQL),
+        (revenue.user_rfm_scores, revenue.USER_RFM_SCORES_SQL),
+        (inventory.daily_stock_balance, inventory.DAILY_STOCK_BALANCE_SQL),
+        (inventory.stockout_alerts, inventory.STOCKOUT_ALERTS_SQL),
+        (inventory.inventory_order_reconciliation, inventory.INVENTORY_ORDER_RECONCILIATION_SQL),
+        (browsing.page_funnel_daily, browsing.PAGE_FUNNEL_DAILY_SQL),
+        (browsing.page_engagement, browsing.PAGE_ENGAGEMENT_SQL),
+        (browsing.conversion_by_device, browsing.CONVERSION_BY_DEVICE_SQL),
+        (browsing.suspected_bot_users, browsing.SUSPECTED_BOT_USERS_SQL),
+        (browsing.abandoned_carts, browsing.ABANDONED_CARTS_SQL),
+        (browsing.user_visits, browsing.USER_VISITS_SQL),
+        (browsing.order_session_attribution, browsing.ORDER_SESSION_ATTRIBUTION_SQL),
+        (estimates.heavy_hitter_users, estimates.HEAVY_HITTER_USERS_SQL),
     ],
 )
 def test_matches_expected_sql(spark, source, job, sql):
