@@ -15,6 +15,7 @@ older than the lateness allowance is dropped.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -211,3 +212,128 @@ def stream_dedup_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/dedup_orders")
+
+
+def stream_silver(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "parquet", options=None) -> DataFrame:
+    """Keep a feed's clean table current from its topic, micro-batch by micro-batch.
+
+    Each micro-batch is decoded into raw-table rows and merged into the clean
+    table through the per-id survivor table, so the clean table always equals a
+    full rebuild over every message seen so far (dedup before validation,
+    least position wins).  A replayed micro-batch merges rows already merged
+    and changes nothing.
+    """
+    from shoplake.plans.incremental import CleanTableMerger
+    from shoplake.streaming.ingest import to_bronze
+
+    use_utc(spark)
+    store = TableStore(spark, f"{store_dir(spark, source_dir)}/live/{feed.silver_table}")
+    merger = CleanTableMerger(store, feed)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        run_time = dt.datetime.now(dt.timezone.utc)
+        if not store.exists(merger.survivor_name):
+            merger.initialize(batch.limit(0), run_time)
+        merger.merge_rows(batch, run_time)
+
+    query = (
+        to_bronze(topic_stream(spark, source_dir, feed, fmt, options), feed)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{store.root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return merger.clean()
+
+
+def stream_silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean orders maintained continuously from the orders topic."""
+    return stream_silver(spark, source_dir, ORDERS)
+
+
+JOIN_WINDOW_SECONDS = 1800
+ATTRIBUTION_SCHEMA = (
+    "order_id string, user_id string, order_timestamp timestamp, session_id string, "
+    "page_viewed string, device string, gap_seconds long"
+)
+
+
+def order_session_join(orders: DataFrame, views: DataFrame) -> DataFrame:
+    """Live orders with the same user's latest page view in the preceding thirty minutes."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Defined here so Spark ships it with the query: executors need no copy of this package.
+    def attribute_user(key, batches, state):
+        """Per user: match each arriving order to the latest earlier view within the window.
+
+        State keeps the user's views of the last window of event time (as JSON),
+        so it stays small however active the user is.  An order is matched against
+        the views that have arrived by the time it is processed.
+        """
+        import json
+
+        import pandas as pd
+
+        window = pd.Timedelta(seconds=JOIN_WINDOW_SECONDS)
+        kept = json.loads(state.get[0]) if state.exists else []
+        views = pd.DataFrame(kept, columns=["ts", "session_id", "page_viewed", "device"])
+        views["ts"] = pd.to_datetime(views["ts"], utc=True)
+        orders = []
+        for pdf in batches:
+            new_views = pdf[pdf["_kind"] == 0][["_ts", "session_id", "page_viewed", "device"]].rename(columns={"_ts": "ts"})
+            new_views["ts"] = pd.to_datetime(new_views["ts"], utc=True)
+            views = pd.concat([views, new_views], ignore_index=True)
+            orders.append(pdf[pdf["_kind"] == 1])
+        orders = pd.concat(orders, ignore_index=True) if orders else pd.DataFrame()
+        views = views.sort_values(["ts", "session_id"], kind="mergesort").reset_index(drop=True)
+        out = []
+        for _, o in orders.sort_values("_ts", kind="mergesort").iterrows():
+            ots = pd.Timestamp(o["_ts"]).tz_convert("UTC") if pd.Timestamp(o["_ts"]).tzinfo else pd.Timestamp(o["_ts"], tz="UTC")
+            cand = views[(views["ts"] <= ots) & (views["ts"] >= ots - window)]
+            if len(cand):
+                v = cand.iloc[-1]
+                gap = int((ots - v["ts"]).total_seconds() // 1)
+                out.append((o["order_id"], key[0], ots, v["session_id"], v["page_viewed"], v["device"], gap))
+            else:
+                out.append((o["order_id"], key[0], ots, None, None, None, None))
+        if len(views):
+            horizon = views["ts"].max() - window
+            views = views[views["ts"] >= horizon]
+        state.update((json.dumps([[t.isoformat(), s, p, d] for t, s, p, d in views.itertuples(index=False)]),))
+        cols = ["order_id", "user_id", "order_timestamp", "session_id", "page_viewed", "device", "gap_seconds"]
+        result = pd.DataFrame(out, columns=cols)
+        if len(result):
+            result["gap_seconds"] = result["gap_seconds"].astype("Int64")
+        yield result
+
+
+    o = qualified(orders, ORDERS).select(
+        "user_id", F.col("event_time").alias("_ts"), F.lit(1).alias("_kind"), "order_id",
+        F.lit(None).cast("string").alias("session_id"), F.lit(None).cast("string").alias("page_viewed"),
+        F.lit(None).cast("string").alias("device"),
+    )
+    v = qualified(views, SESSIONS).select(
+        "user_id", F.col("event_time").alias("_ts"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("string").alias("order_id"), "session_id", "page_viewed", "device",
+    )
+    return o.unionByName(v).groupBy("user_id").applyInPandasWithState(
+        attribute_user, ATTRIBUTION_SCHEMA, "views string", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def stream_order_session_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Join live orders to the same user's page views in the preceding thirty minutes, across two topics."""
+    use_utc(spark)
+    joined = order_session_join(decoded_stream(spark, source_dir, ORDERS), decoded_stream(spark, source_dir, SESSIONS))
+    root = f"{store_dir(spark, source_dir)}/live"
+    query = (
+        joined.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{root}/order_session_join")
+        .option("checkpointLocation", f"{root}/_checkpoints/order_session_join")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/order_session_join")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shoplake.feeds import INVENTORY, ORDERS
+from shoplake.feeds import INVENTORY, ORDERS, SESSIONS
 from shoplake.functions import cents
 from shoplake.plans.inventory import signed_quantity
 from shoplake.sources import read_topic
@@ -50,3 +50,39 @@ def test_product_windows_stream_equals_batch(spark):
     )
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_streaming_clean_orders_equal_a_rebuild_over_the_topic(spark):
+    from shoplake.plans.silver import clean_feed
+    from shoplake.streaming.ingest import to_bronze
+
+    src = data_dir("sf0.01")
+    got = live.stream_silver_orders(spark, src).drop("processed_timestamp")
+    rebuilt = clean_feed(ORDERS, to_bronze(read_topic(spark, src, ORDERS), ORDERS)).drop("processed_timestamp")
+    assert got.count() == rebuilt.count() > 0
+    assert got.exceptAll(rebuilt).count() == 0
+
+
+def test_live_order_session_join_matches_brute_force(spark):
+    import pandas as pd
+
+    src = data_dir("sf0.001")
+    got = live.stream_order_session_join(spark, src).toPandas()
+    views = (
+        _static_rows(spark, src, SESSIONS)
+        .filter(is_valid(SESSIONS) & F.col("event_time").isNotNull())
+        .select("user_id", "event_time", "session_id")
+        .toPandas()
+    )
+    orders = _static_rows(spark, src, ORDERS).filter(is_valid(ORDERS) & F.col("event_time").isNotNull()).count()
+    assert len(got) == orders
+    views["event_time"] = pd.to_datetime(views["event_time"])
+    for r in got.itertuples():
+        ts = pd.Timestamp(r.order_timestamp)
+        cand = views[(views.user_id == r.user_id) & (views.event_time <= ts)
+                     & (views.event_time >= ts - pd.Timedelta(seconds=1800))]
+        if len(cand):
+            best = cand.sort_values(["event_time", "session_id"]).iloc[-1]
+            assert r.session_id == best.session_id
+        else:
+            assert r.session_id is None or pd.isna(r.session_id)
