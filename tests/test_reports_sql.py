@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplake.plans import browsing, estimates, history, inventory, quality, revenue
+from shoplake.plans import browsing, building_blocks, estimates, history, inventory, quality, revenue
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -52,6 +52,19 @@ from tests.oracle import assert_matches_sql
         (browsing.user_visits, browsing.USER_VISITS_SQL),
         (browsing.order_session_attribution, browsing.ORDER_SESSION_ATTRIBUTION_SQL),
         (estimates.heavy_hitter_users, estimates.HEAVY_HITTER_USERS_SQL),
+        (building_blocks.scan_raw_orders, building_blocks.SCAN_RAW_ORDERS_SQL),
+        (building_blocks.raw_orders_without_lineage, building_blocks.RAW_ORDERS_WITHOUT_LINEAGE_SQL),
+        (building_blocks.orders_with_required_fields, building_blocks.ORDERS_WITH_REQUIRED_FIELDS_SQL),
+        (building_blocks.orders_with_positive_amount, building_blocks.ORDERS_WITH_POSITIVE_AMOUNT_SQL),
+        (building_blocks.orders_with_allowed_status, building_blocks.ORDERS_WITH_ALLOWED_STATUS_SQL),
+        (building_blocks.first_order_rows, building_blocks.FIRST_ORDER_ROWS_SQL),
+        (building_blocks.table_row_counts, building_blocks.TABLE_ROW_COUNTS_SQL),
+        (building_blocks.orders_per_product, building_blocks.ORDERS_PER_PRODUCT_SQL),
+        (building_blocks.revenue_per_product, building_blocks.REVENUE_PER_PRODUCT_SQL),
+        (building_blocks.mean_order_value_per_product, building_blocks.MEAN_ORDER_VALUE_PER_PRODUCT_SQL),
+        (building_blocks.status_counts_per_product, building_blocks.STATUS_COUNTS_PER_PRODUCT_SQL),
+        (building_blocks.cancellation_rate_per_product, building_blocks.CANCELLATION_RATE_PER_PRODUCT_SQL),
+        (building_blocks.order_event_times, building_blocks.ORDER_EVENT_TIMES_SQL),
     ],
 )
 def test_matches_expected_sql(spark, source, job, sql):
