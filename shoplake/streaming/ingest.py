@@ -204,10 +204,14 @@ def decode_batch(envelopes: DataFrame, feed: Feed) -> DataFrame:
     return decoded.select(F.lit(feed.name).alias("feed"), *texts, "kafka_partition", "kafka_offset")
 
 
-def decode_topic_batch(spark: SparkSession, source_dir: str, feed: str = "orders") -> DataFrame:
-    """Backfill decode of one topic (default orders) with the streaming ingest's rules."""
-    f = FEEDS[feed]
-    return decode_batch(read_topic(spark, source_dir, f), f)
+def decode_topic_batch(spark: SparkSession, source_dir: str, feed: str | None = None) -> DataFrame:
+    """Backfill decode of one topic, or of all three when ``feed`` is None, with the streaming ingest's rules."""
+    feeds = [FEEDS[feed]] if feed else list(FEEDS.values())
+    frames = [decode_batch(read_topic(spark, source_dir, f), f) for f in feeds]
+    out = frames[0]
+    for fr in frames[1:]:
+        out = out.unionByName(fr)
+    return out
 
 
 def quarantine_reason(feed: Feed) -> Column:

@@ -97,3 +97,20 @@ def test_live_preview_runs_over_the_topic_and_stores_nothing(spark):
     read = sum(p["numInputRows"] for p in query.recentProgress)
     assert read == read_topic(spark, src, ORDERS).count()
     assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+
+
+def test_decode_batch_text_matches_raw_values(spark):
+    assert ingest.decode_topic_batch(spark, data_dir("odd")).select("feed").distinct().count() == 3
+    src = data_dir("sf0.01")
+    decoded = ingest.decode_topic_batch(spark, src)
+    orders = decoded.filter("feed = 'orders'")
+    raw = read_bronze(spark, src, ORDERS).dropDuplicates(["kafka_partition", "kafka_offset"])
+    joined = orders.join(raw, ["kafka_partition", "kafka_offset"])
+    assert joined.count() > 0
+    # Text forms agree with the raw values; doubles compare by value.
+    bad = joined.filter(
+        ~F.col("p1").eqNullSafe(F.col("order_id"))
+        | ~F.col("p5").eqNullSafe(F.col("status"))
+        | ~F.col("p4").cast("double").eqNullSafe(F.col("amount"))
+    )
+    assert bad.count() == 0
