@@ -26,7 +26,8 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # File-system access goes through Hadoop's FileSystem so every URI scheme works.
-    def _fs_path(self, path: str):
+    def filesystem(self, path: str):
+        """The Hadoop file system holding ``path``, and the path object."""
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,7 +38,7 @@ class TableStore:
 
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first."""
-        fs, p = self._fs_path(self.table_dir(name))
+        fs, p = self.filesystem(self.table_dir(name))
         if not fs.exists(p):
             return []
         out = []
@@ -62,7 +63,7 @@ class TableStore:
         version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
         df.write.format(fmt).mode("errorifexists").save(path)
-        fs, p = self._fs_path(f"{path}/{COMMIT_MARKER}")
+        fs, p = self.filesystem(f"{path}/{COMMIT_MARKER}")
         fs.create(p, False).close()
         return path
 

@@ -130,7 +130,7 @@ def raw_with_appends(spark: SparkSession, source_dir: str, feed: Feed, appended_
     appended = f"{appended_root.rstrip('/')}/{feed.bronze_table}"
     raw = read_bronze(spark, source_dir, feed)
     store = TableStore(spark, appended_root)
-    fs, p = store._fs_path(appended)
+    fs, p = store.filesystem(appended)
     if fs.exists(p):
         raw = raw.unionByName(spark.read.parquet(appended))
     return raw, appended
