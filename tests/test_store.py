@@ -27,3 +27,28 @@ def test_new_version_becomes_current(spark, scratch_dir):
     store.write("t", spark.range(7))
     assert store.read("t").count() == 7
     assert len(store.versions("t")) == 2
+
+
+def test_refresh_completes_healthy_feeds_when_one_fails(spark, scratch_dir):
+    import os
+
+    from shoplake.plans import silver
+    from shoplake.session import STORE_CONF
+    from tests.conftest import data_dir
+
+    src = os.path.join(scratch_dir, "lake")
+    os.makedirs(src)
+    # The inventory raw table is missing, so only that feed fails.
+    for name in ("orders_bronze", "sessions_bronze"):
+        os.symlink(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+    spark.conf.set(STORE_CONF, os.path.join(scratch_dir, "store"))
+    try:
+        with pytest.raises(silver.RefreshError) as failed:
+            silver.refresh_silver(spark, src)
+        assert set(failed.value.failures) == {"inventory"}
+        report = {r["table"]: r["row_count"] for r in failed.value.report.collect()}
+        assert set(report) == {"silver_orders", "silver_sessions"} and all(v > 0 for v in report.values())
+        store = TableStore(spark, os.path.join(scratch_dir, "store"))
+        assert not store.exists("silver_inventory")
+    finally:
+        spark.conf.unset(STORE_CONF)
