@@ -67,6 +67,27 @@ class TableStore:
         fs.create(p, False).close()
         return path
 
+    def write_snapshot(self, name: str, parts: dict[str, DataFrame], fmt: str = "parquet") -> str:
+        """Write several related tables as one new version of ``name``, committed together.
+
+        Readers see either all parts of the new version or all parts of the
+        previous one, so state spread over several tables never mixes versions.
+        """
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        path = f"{self.table_dir(name)}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        for part, df in parts.items():
+            df.write.format(fmt).mode("errorifexists").save(f"{path}/{part}")
+        fs, p = self.filesystem(f"{path}/{COMMIT_MARKER}")
+        fs.create(p, False).close()
+        return path
+
+    def read_part(self, name: str, part: str, fmt: str = "parquet") -> DataFrame:
+        """One part of the current snapshot of ``name``."""
+        path = self.current_path(name)
+        if path is None:
+            raise FileNotFoundError(f"snapshot {name!r} has no committed version under {self.root}")
+        return self.spark.read.format(fmt).load(f"{path}/{part}")
+
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         path = self.current_path(name)
         if path is None:

@@ -232,7 +232,7 @@ def stream_silver(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         run_time = dt.datetime.now(dt.timezone.utc)
-        if not store.exists(merger.survivor_name):
+        if not store.exists(merger.name):
             merger.initialize(batch.limit(0), run_time)
         merger.merge_rows(batch, run_time)
 
