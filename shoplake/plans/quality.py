@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from shoplake.feeds import FEEDS, INVENTORY, ORDERS, SESSIONS, Feed
 from shoplake.functions import event_time_has_zone, parse_event_time, utc_date
 from shoplake.operators.checks import (
-    accepted_values_failures,
     check_accepted_values,
     check_not_null,
     check_unique,
-    not_null_failures,
     unique_failures,
 )
 from shoplake.operators.cleaning import dedup_by_position, validate
@@ -52,28 +50,54 @@ DATA_TESTS = (
 
 
 def run_data_tests(models: dict[str, DataFrame], tests=DATA_TESTS) -> DataFrame:
-    """Failure count per test: ``(model, column_name, test, failures, passed)``."""
-    rows = []
+    """Failure count per test: ``(model, column_name, test, failures, passed)``.
+
+    The not-null and allowed-value tests of one model share a single
+    aggregation; each uniqueness test needs its own grouping by the column.
+    """
+    by_model: dict[str, list[tuple[str, str]]] = {}
     for model, column, test in tests:
-        df = models[model]
-        if test == "unique":
-            failures = unique_failures(df, column)
-        elif test == "not_null":
-            failures = not_null_failures(df, column)
-        elif test == "accepted_values":
-            failures = accepted_values_failures(df, column, ORDERS.allowed_values)
-        else:
+        if test not in ("unique", "not_null", "accepted_values"):
             raise ValueError(f"unknown data test {test!r}")
-        rows.append(
-            failures.select(
-                F.lit(model).alias("model"),
-                F.lit(column).alias("column_name"),
-                F.lit(test).alias("test"),
-                F.col("failures").cast("long").alias("failures"),
-                (F.col("failures") == 0).alias("passed"),
+        by_model.setdefault(model, []).append((column, test))
+    frames = []
+    for model, items in by_model.items():
+        df = models[model]
+        simple = [(c, t) for c, t in items if t != "unique"]
+        if simple:
+            aggs = []
+            for column, test in simple:
+                c = F.col(column)
+                if test == "not_null":
+                    aggs.append(F.count_if(c.isNull()))
+                else:
+                    outside = c.isNotNull() & ~c.isin(list(ORDERS.allowed_values))
+                    aggs.append(F.count_distinct(F.when(outside, c)))
+            counts = df.agg(*[a.alias(f"_t{i}") for i, a in enumerate(aggs)])
+            entries = F.array(
+                *[
+                    F.struct(
+                        F.lit(column).alias("column_name"),
+                        F.lit(test).alias("test"),
+                        F.col(f"_t{i}").cast("long").alias("failures"),
+                    )
+                    for i, (column, test) in enumerate(simple)
+                ]
             )
-        )
-    return _union(rows)
+            frames.append(
+                counts.select(F.explode(entries).alias("_e")).select(F.lit(model).alias("model"), "_e.*")
+            )
+        for column, test in items:
+            if test == "unique":
+                frames.append(
+                    unique_failures(df, column).select(
+                        F.lit(model).alias("model"),
+                        F.lit(column).alias("column_name"),
+                        F.lit("unique").alias("test"),
+                        F.col("failures").cast("long").alias("failures"),
+                    )
+                )
+    return _union(frames).withColumn("passed", F.col("failures") == 0)
 
 
 def models_from_source(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
