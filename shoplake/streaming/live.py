@@ -259,54 +259,69 @@ ATTRIBUTION_SCHEMA = (
 )
 
 
-def order_session_join(orders: DataFrame, views: DataFrame) -> DataFrame:
-    """Live orders with the same user's latest page view in the preceding thirty minutes."""
+def order_session_join(orders: DataFrame, views: DataFrame, buckets: int = 64) -> DataFrame:
+    """Live orders with the same user's latest page view in the preceding thirty minutes.
+
+    Users are spread over ``buckets`` state groups by a hash of the user id;
+    each group matches all of its users' orders at once.  State keeps, per
+    user, only the views of that user's last thirty minutes of event time.
+    """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     # Defined here so Spark ships it with the query: executors need no copy of this package.
-    def attribute_user(key, batches, state):
-        """Per user: match each arriving order to the latest earlier view within the window.
-
-        State keeps the user's views of the last window of event time (as JSON),
-        so it stays small however active the user is.  An order is matched against
-        the views that have arrived by the time it is processed.
-        """
+    def attribute_bucket(key, batches, state):
+        """Match each arriving order to its user's latest earlier view within the window."""
         import json
 
         import pandas as pd
 
         window = pd.Timedelta(seconds=JOIN_WINDOW_SECONDS)
+        view_cols = ["user_id", "ts", "session_id", "page_viewed", "device"]
         kept = json.loads(state.get[0]) if state.exists else []
-        views = pd.DataFrame(kept, columns=["ts", "session_id", "page_viewed", "device"])
+        views = pd.DataFrame(kept, columns=view_cols)
         views["ts"] = pd.to_datetime(views["ts"], utc=True)
         orders = []
         for pdf in batches:
-            new_views = pdf[pdf["_kind"] == 0][["_ts", "session_id", "page_viewed", "device"]].rename(columns={"_ts": "ts"})
+            new_views = pdf[pdf["_kind"] == 0][["user_id", "_ts", "session_id", "page_viewed", "device"]]
+            new_views = new_views.rename(columns={"_ts": "ts"})
             new_views["ts"] = pd.to_datetime(new_views["ts"], utc=True)
             views = pd.concat([views, new_views], ignore_index=True)
-            orders.append(pdf[pdf["_kind"] == 1])
-        orders = pd.concat(orders, ignore_index=True) if orders else pd.DataFrame()
+            orders.append(pdf[pdf["_kind"] == 1][["order_id", "user_id", "_ts"]])
+        orders = pd.concat(orders, ignore_index=True)
+        orders["_ts"] = pd.to_datetime(orders["_ts"], utc=True)
         views = views.sort_values(["ts", "session_id"], kind="mergesort").reset_index(drop=True)
-        out = []
-        for _, o in orders.sort_values("_ts", kind="mergesort").iterrows():
-            ots = pd.Timestamp(o["_ts"]).tz_convert("UTC") if pd.Timestamp(o["_ts"]).tzinfo else pd.Timestamp(o["_ts"], tz="UTC")
-            cand = views[(views["ts"] <= ots) & (views["ts"] >= ots - window)]
-            if len(cand):
-                v = cand.iloc[-1]
-                gap = int((ots - v["ts"]).total_seconds() // 1)
-                out.append((o["order_id"], key[0], ots, v["session_id"], v["page_viewed"], v["device"], gap))
-            else:
-                out.append((o["order_id"], key[0], ots, None, None, None, None))
+        # Latest view of the same user at or before each order within the window;
+        # among views at the same time the last in (time, session id) order wins.
+        matched = pd.merge_asof(
+            orders.sort_values("_ts", kind="mergesort"),
+            views.assign(view_ts=views["ts"]),
+            left_on="_ts",
+            right_on="ts",
+            by="user_id",
+            direction="backward",
+            tolerance=window,
+        )
+        gap = (matched["_ts"] - matched["view_ts"]).dt.total_seconds() // 1
+        result = pd.DataFrame(
+            {
+                "order_id": matched["order_id"],
+                "user_id": matched["user_id"],
+                "order_timestamp": matched["_ts"],
+                "session_id": matched["session_id"],
+                "page_viewed": matched["page_viewed"],
+                "device": matched["device"],
+                "gap_seconds": gap.astype("Int64"),
+            }
+        )
         if len(views):
-            horizon = views["ts"].max() - window
-            views = views[views["ts"] >= horizon]
-        state.update((json.dumps([[t.isoformat(), s, p, d] for t, s, p, d in views.itertuples(index=False)]),))
-        cols = ["order_id", "user_id", "order_timestamp", "session_id", "page_viewed", "device", "gap_seconds"]
-        result = pd.DataFrame(out, columns=cols)
-        if len(result):
-            result["gap_seconds"] = result["gap_seconds"].astype("Int64")
+            latest = views.groupby("user_id")["ts"].transform("max")
+            views = views[views["ts"] >= latest - window]
+        rows = [[u, t.isoformat(), sid, p, d] for u, t, sid, p, d in views[view_cols].itertuples(index=False)]
+        state.update((json.dumps(rows),))
         yield result
 
+    def tagged(df: DataFrame) -> DataFrame:
+        return df.withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
 
     o = qualified(orders, ORDERS).select(
         "user_id", F.col("event_time").alias("_ts"), F.lit(1).alias("_kind"), "order_id",
@@ -317,8 +332,8 @@ def order_session_join(orders: DataFrame, views: DataFrame) -> DataFrame:
         "user_id", F.col("event_time").alias("_ts"), F.lit(0).alias("_kind"),
         F.lit(None).cast("string").alias("order_id"), "session_id", "page_viewed", "device",
     )
-    return o.unionByName(v).groupBy("user_id").applyInPandasWithState(
-        attribute_user, ATTRIBUTION_SCHEMA, "views string", "append", GroupStateTimeout.NoTimeout
+    return tagged(o).unionByName(tagged(v)).groupBy("_bucket").applyInPandasWithState(
+        attribute_bucket, ATTRIBUTION_SCHEMA, "views string", "append", GroupStateTimeout.NoTimeout
     )
 
 
