@@ -107,6 +107,38 @@ def order_status_history(
     return out
 
 
+def fulfilment_times(raw: DataFrame) -> DataFrame:
+    """Per order: first placed, delivered and cancelled times, outcome and hours to delivery."""
+    msgs = valid_status_messages(raw)
+
+    def first(status: str):
+        return F.min(F.when(F.col("status") == status, F.col("event_time")))
+
+    per_order = msgs.groupBy("order_id").agg(
+        first("placed").alias("placed_at"),
+        first("delivered").alias("delivered_at"),
+        first("cancelled").alias("cancelled_at"),
+    )
+    delivered = F.col("delivered_at").isNotNull()
+    hours = (F.unix_micros("delivered_at") - F.unix_micros("placed_at")) / F.lit(3_600_000_000)
+    return per_order.select(
+        "order_id",
+        "placed_at",
+        "delivered_at",
+        "cancelled_at",
+        F.when(delivered, "delivered").when(F.col("cancelled_at").isNotNull(), "cancelled")
+        .otherwise("open")
+        .alias("outcome"),
+        F.when(delivered & F.col("placed_at").isNotNull() & (hours >= 0), hours).alias("hours_to_deliver"),
+    )
+
+
+def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long orders take from placement to delivery, from their status messages."""
+    use_utc(spark)
+    return fulfilment_times(read_bronze(spark, source_dir, ORDERS))
+
+
 # Expected-result SQL (DuckDB) over the raw table views.
 def _expected_sql() -> str:
     from shoplake.plans.silver import EVENT_TIME_SQL
@@ -155,3 +187,28 @@ def _history_sql() -> str:
 
 
 ORDER_STATUS_HISTORY_SQL = _history_sql()
+
+
+def _fulfilment_sql() -> str:
+    from shoplake.plans.silver import EVENT_TIME_SQL
+
+    allowed = ", ".join(f"'{v}'" for v in ORDERS.allowed_values)
+    required = " AND ".join(f"{c} IS NOT NULL" for c, _ in ORDERS.required)
+    msgs = (
+        f"SELECT * FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM orders_bronze "
+        f"WHERE {required} AND amount > 0 AND status IN ({allowed})) WHERE event_time IS NOT NULL"
+    )
+    hours = "(epoch_us(delivered_at) - epoch_us(placed_at)) / 3600000000"
+    return (
+        f"SELECT order_id, placed_at, delivered_at, cancelled_at, "
+        f"CASE WHEN delivered_at IS NOT NULL THEN 'delivered' WHEN cancelled_at IS NOT NULL THEN 'cancelled' "
+        f"ELSE 'open' END AS outcome, "
+        f"CASE WHEN delivered_at IS NOT NULL AND placed_at IS NOT NULL AND {hours} >= 0 "
+        f"THEN {hours} END AS hours_to_deliver FROM ("
+        f"SELECT order_id, min(event_time) FILTER (WHERE status = 'placed') AS placed_at, "
+        f"min(event_time) FILTER (WHERE status = 'delivered') AS delivered_at, "
+        f"min(event_time) FILTER (WHERE status = 'cancelled') AS cancelled_at FROM ({msgs}) GROUP BY order_id)"
+    )
+
+
+ORDER_FULFILMENT_TIMES_SQL = _fulfilment_sql()
