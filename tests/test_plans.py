@@ -53,3 +53,27 @@ def test_no_python_in_batch_plans(spark):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_results_do_not_depend_on_row_order_or_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from shoplake.plans.silver import clean_feed
+    from shoplake.sources import read_bronze
+
+    src = data_dir("odd")
+    raw_orders = read_bronze(spark, src, ORDERS)
+    raw_sessions = read_bronze(spark, src, SESSIONS)
+
+    def marts_from(orders_raw, sessions_raw):
+        o = staging.stage(ORDERS, clean_feed(ORDERS, orders_raw)).drop("processed_timestamp")
+        s = staging.stage(SESSIONS, clean_feed(SESSIONS, sessions_raw)).drop("processed_timestamp")
+        return marts.build_dim_products(o), marts.build_dim_users(o, s)
+
+    base = marts_from(raw_orders, raw_sessions)
+    shuffled = marts_from(
+        raw_orders.repartition(7, F.rand(3)).orderBy(F.rand(5)),
+        raw_sessions.repartition(3, F.rand(11)).orderBy(F.rand(13)),
+    )
+    for a, b in zip(base, shuffled):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
