@@ -86,3 +86,10 @@ def test_live_order_session_join_matches_brute_force(spark):
             assert r.session_id == best.session_id
         else:
             assert r.session_id is None or pd.isna(r.session_id)
+
+
+def test_live_windows_resume_without_double_counting(spark):
+    src = data_dir("sf0.001")
+    first = live.stream_product_order_windows(spark, src).collect()
+    again = live.stream_product_order_windows(spark, src).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again)) and len(first) > 0
