@@ -102,6 +102,30 @@ def resume_positions(raw: DataFrame) -> DataFrame:
     )
 
 
+def kafka_starting_offsets(raw: DataFrame, topic: str) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes each partition after the raw table's last offset.
+
+    One row per partition reaches the driver, so its size is bounded by the
+    topic's partition count.  The map names the partitions the raw table
+    holds; a partition it has never seen must be added with -2 (earliest).
+    An empty raw table starts from the earliest offsets.
+    """
+    import json
+
+    positions = {str(r["partition"]): int(r["next_offset"]) for r in resume_positions(raw).collect()}
+    return json.dumps({topic: positions}) if positions else "earliest"
+
+
+def resume_kafka_ingest(
+    spark: SparkSession, raw: DataFrame, feed: Feed, table_path: str, checkpoint: str, options: dict[str, str]
+) -> StreamingQuery:
+    """Catch a raw table up from Kafka, starting each partition after its last ingested offset."""
+    opts = dict(options)
+    opts["startingOffsets"] = kafka_starting_offsets(raw, feed.topic)
+    stream = topic_stream(spark, "", feed, "kafka", opts)
+    return start_bronze_ingest(stream, feed, table_path, checkpoint)
+
+
 def unseen_messages(raw: DataFrame, topic: DataFrame) -> DataFrame:
     """Topic messages whose (partition, offset) appears in no raw row."""
     held = raw.select(

@@ -114,3 +114,15 @@ def test_decode_batch_text_matches_raw_values(spark):
         | ~F.col("p4").cast("double").eqNullSafe(F.col("amount"))
     )
     assert bad.count() == 0
+
+
+def test_kafka_starting_offsets_follow_the_raw_table(spark):
+    import json
+
+    raw = read_bronze(spark, data_dir("sf0.001"), ORDERS)
+    offsets = json.loads(ingest.kafka_starting_offsets(raw, "orders"))["orders"]
+    expected = {
+        str(r["kafka_partition"]): r["m"] + 1
+        for r in raw.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("m")).collect()
+    }
+    assert offsets == expected
