@@ -108,28 +108,34 @@ def order_status_history(
 
 
 def fulfilment_times(raw: DataFrame) -> DataFrame:
-    """Per order: first placed, delivered and cancelled times, outcome and hours to delivery."""
+    """Per order: first message, first placed, delivered and cancelled times, outcome and hours to delivery.
+
+    Hours to delivery run from the order's first valid message to its first
+    delivered message, for orders seen before they were delivered.
+    """
     msgs = valid_status_messages(raw)
 
     def first(status: str):
         return F.min(F.when(F.col("status") == status, F.col("event_time")))
 
     per_order = msgs.groupBy("order_id").agg(
+        F.min("event_time").alias("first_seen_at"),
         first("placed").alias("placed_at"),
         first("delivered").alias("delivered_at"),
         first("cancelled").alias("cancelled_at"),
     )
     delivered = F.col("delivered_at").isNotNull()
-    hours = (F.unix_micros("delivered_at") - F.unix_micros("placed_at")) / F.lit(3_600_000_000)
+    hours = (F.unix_micros("delivered_at") - F.unix_micros("first_seen_at")) / F.lit(3_600_000_000)
     return per_order.select(
         "order_id",
+        "first_seen_at",
         "placed_at",
         "delivered_at",
         "cancelled_at",
         F.when(delivered, "delivered").when(F.col("cancelled_at").isNotNull(), "cancelled")
         .otherwise("open")
         .alias("outcome"),
-        F.when(delivered & F.col("placed_at").isNotNull() & (hours >= 0), hours).alias("hours_to_deliver"),
+        F.when(delivered & (hours > 0), hours).alias("hours_to_deliver"),
     )
 
 
@@ -139,6 +145,28 @@ def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return fulfilment_times(read_bronze(spark, source_dir, ORDERS))
 
 
+def fulfilment_by_product(raw: DataFrame) -> DataFrame:
+    """Per product and month first seen: delivered orders and exact median and 90th-percentile hours."""
+    times = fulfilment_times(raw).filter(F.col("hours_to_deliver").isNotNull())
+    products = (
+        valid_status_messages(raw)
+        .groupBy("order_id")
+        .agg(F.min_by("product_id", F.struct("event_time", "kafka_partition", "kafka_offset")).alias("product_id"))
+    )
+    timed = times.join(products, "order_id")
+    return timed.groupBy("product_id", F.date_trunc("month", "first_seen_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours_to_deliver)").alias("median_hours"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY hours_to_deliver)").alias("p90_hours"),
+    )
+
+
+def fulfilment_time_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each product's orders take to be delivered, per month the orders were first seen."""
+    use_utc(spark)
+    return fulfilment_by_product(read_bronze(spark, source_dir, ORDERS))
+
+
 # Expected-result SQL (DuckDB) over the raw table views.
 def _expected_sql() -> str:
     from shoplake.plans.silver import EVENT_TIME_SQL
@@ -198,17 +226,42 @@ def _fulfilment_sql() -> str:
         f"SELECT * FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM orders_bronze "
         f"WHERE {required} AND amount > 0 AND status IN ({allowed})) WHERE event_time IS NOT NULL"
     )
-    hours = "(epoch_us(delivered_at) - epoch_us(placed_at)) / 3600000000"
+    hours = "(epoch_us(delivered_at) - epoch_us(first_seen_at)) / 3600000000"
     return (
-        f"SELECT order_id, placed_at, delivered_at, cancelled_at, "
+        f"SELECT order_id, first_seen_at, placed_at, delivered_at, cancelled_at, "
         f"CASE WHEN delivered_at IS NOT NULL THEN 'delivered' WHEN cancelled_at IS NOT NULL THEN 'cancelled' "
         f"ELSE 'open' END AS outcome, "
-        f"CASE WHEN delivered_at IS NOT NULL AND placed_at IS NOT NULL AND {hours} >= 0 "
+        f"CASE WHEN delivered_at IS NOT NULL AND {hours} > 0 "
         f"THEN {hours} END AS hours_to_deliver FROM ("
-        f"SELECT order_id, min(event_time) FILTER (WHERE status = 'placed') AS placed_at, "
+        f"SELECT order_id, min(event_time) AS first_seen_at, "
+        f"min(event_time) FILTER (WHERE status = 'placed') AS placed_at, "
         f"min(event_time) FILTER (WHERE status = 'delivered') AS delivered_at, "
         f"min(event_time) FILTER (WHERE status = 'cancelled') AS cancelled_at FROM ({msgs}) GROUP BY order_id)"
     )
 
 
 ORDER_FULFILMENT_TIMES_SQL = _fulfilment_sql()
+
+
+def _fulfilment_by_product_sql() -> str:
+    from shoplake.plans.silver import EVENT_TIME_SQL
+
+    allowed = ", ".join(f"'{v}'" for v in ORDERS.allowed_values)
+    required = " AND ".join(f"{c} IS NOT NULL" for c, _ in ORDERS.required)
+    msgs = (
+        f"SELECT * FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM orders_bronze "
+        f"WHERE {required} AND amount > 0 AND status IN ({allowed})) WHERE event_time IS NOT NULL"
+    )
+    products = (
+        f"SELECT order_id, arg_min(product_id, (event_time, kafka_partition, kafka_offset)) AS product_id "
+        f"FROM ({msgs}) GROUP BY order_id"
+    )
+    return (
+        f"SELECT p.product_id, date_trunc('month', t.first_seen_at) AS month, count(*) AS delivered_orders, "
+        f"quantile_disc(t.hours_to_deliver, 0.5) AS median_hours, quantile_disc(t.hours_to_deliver, 0.9) AS p90_hours "
+        f"FROM ({ORDER_FULFILMENT_TIMES_SQL}) t JOIN ({products}) p USING (order_id) "
+        f"WHERE t.hours_to_deliver IS NOT NULL GROUP BY 1, 2"
+    )
+
+
+FULFILMENT_TIME_BY_PRODUCT_SQL = _fulfilment_by_product_sql()

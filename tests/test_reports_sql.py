@@ -29,6 +29,7 @@ from tests.oracle import assert_matches_sql
         (history.order_latest_status, history.ORDER_LATEST_STATUS_SQL),
         (history.order_status_history, history.ORDER_STATUS_HISTORY_SQL),
         (history.order_fulfilment_times, history.ORDER_FULFILMENT_TIMES_SQL),
+        (history.fulfilment_time_by_product, history.FULFILMENT_TIME_BY_PRODUCT_SQL),
         (quality.event_time_parse_report, quality.EVENT_TIME_PARSE_REPORT_SQL),
         (quality.daily_quality_scorecard, quality.DAILY_QUALITY_SCORECARD_SQL),
         (quality.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
