@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import text_slices, with_columns
+from shoplake.llm.vocabulary import byte_signs
 from shoplake.sources.tables import read_table
 
 CHUNK_CHARS = 1 << 15
@@ -41,13 +42,6 @@ CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 WORD_END = re.compile(r"[^\W_]\s")
 
 
-def byte_signs() -> dict[str, int]:
-    """The printable sign that stands for each byte in byte-level vocabularies, as sign to byte."""
-    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 class Merges:
     """BPE on bytes: the vocabulary, and what the merges make of short byte strings."""
 
