@@ -9,14 +9,14 @@ share of equal sketches falls with every insertion, deletion and move.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import text_slices
+from shoplake.llm.near_duplicates import mixed
 from shoplake.session import shared_dir
 from shoplake.sources.tables import read_table
 
@@ -31,13 +31,6 @@ RANGE_DOCUMENTS = 2000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers so that every bit depends on all."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 MULTIPLIERS = (mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -96,7 +89,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     The result adds ``range`` and ``guest``.  The first document of a range is also
     a guest in the range above it, whose last document it follows; the very first
     is a guest in the lowest.  Range bounds are estimated, but which document is
-    first in its range is exact.
+    first in its range is exact.  The broadcast table has a row per range, so it is
+    a few bytes for every thousand documents.
     """
     shared_dir(docs.sparkSession)
     ids = docs.select("doc_id").where("doc_id is not null")
@@ -107,7 +101,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     tops = sorted(tuple(row) for row in ids.groupBy(in_range.alias("range")).agg(F.max("doc_id")).collect())
     above = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}
     visits = docs.sparkSession.createDataFrame([*above.items()], "top long, visited int")
-    homes = docs.where("doc_id is not null").withColumn("range", in_range).join(visits, F.col("doc_id") == F.col("top"), "left")
+    homes = docs.where("doc_id is not null").withColumn("range", in_range).join(F.broadcast(visits), F.col("doc_id") == F.col("top"), "left")
     stays = F.array(F.struct("range", F.lit(False).alias("guest")), F.struct(F.col("visited").alias("range"), F.lit(True).alias("guest")))
     return homes.select("doc_id", "text", F.explode(stays).alias("stay")).select("doc_id", "text", "stay.*").where("range is not null")
 
@@ -125,8 +119,6 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     begin of the next document, or all it has.  A null text is empty; rows without
     an id have no neighbours and are left out; copies of a row follow each other.
     """
-    from hashlib import sha256
-
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by([("guest", "ascending"), ("doc_id", "descending"), ("text", "ascending")])
         ids, guests = group["doc_id"].to_pylist(), group["guest"].to_pylist()
