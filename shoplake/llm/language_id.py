@@ -79,14 +79,15 @@ class CrossParser:
         self.width = 1 + len(common) + SHARED_SYMBOLS
         tables, self.roots = [], []
         for _, sample in samples:
-            root = sum(map(len, tables))
+            root = sum(map(len, tables))  # each table ends with a state after an unknown symbol
             moves = suffix_automaton(self.symbol[[*map(ord, sample)]].tolist())
-            start = np.full(self.width, root)
+            start = np.full(self.width, root + len(moves))
             start[[*moves[0]]] = [root + to for to in moves[0].values()]
-            table = np.tile(~start, (len(moves), 1)).astype(np.int32)  # ~state: a phrase ends before this symbol
+            table = np.tile(~start, (len(moves) + 1, 1)).astype(np.int32)  # ~state: a phrase ends before this symbol
+            table[0] = start
             for state, row in enumerate(moves):
                 table[state, [*row]] = [root + to for to in row.values()]
-            table[:, 0] = root + np.arange(len(moves))
+            table[:, 0] = root + np.arange(len(table))
             tables.append(table)
             self.roots.append(root)
         self.moves = np.concatenate(tables).ravel()
