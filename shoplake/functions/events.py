@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 # time optionally Z or a +hh:mm / -hh:mm offset.
 ISO_EVENT_TIME = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 # The zone suffix of an accepted event time.
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

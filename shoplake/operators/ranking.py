@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import shared_dir
+
 
 def global_position(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in the total order ``order_by``.
@@ -18,6 +20,7 @@ def global_position(df: DataFrame, order_by: Sequence[Column], name: str = "posi
     the shared checkpoint folder first, so the counts and the rows come from
     the same range boundaries even if a task is retried.
     """
+    shared_dir(df.sparkSession)
     sorted_rows = (
         df.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
