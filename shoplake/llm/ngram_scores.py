@@ -5,8 +5,8 @@ it.  If they never were, a shorter context counts, at 0.4 times its share, and s
 Documents are dealt into groups, and each is scored by the counts of all other groups,
 or every text would explain itself.
 
-Each group counts its n-grams; the counts are partitioned by the n-gram's hash and
-summed, joined back to the groups that have the n-gram, and summed per document.  A
+Each group counts its n-grams; the counts are partitioned by the n-gram's hash, stored
+and summed, joined back to the groups that have the n-gram, and summed per document.  A
 group sends one row per n-gram, however frequent it is, so none is too much for a task.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.near_duplicates import mixed
+from shoplake.session import shared_dir
 from shoplake.sources.tables import read_table
 
 ORDER = 4
@@ -58,7 +59,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         found, n = np.append(found.view(np.int64), 0), np.append(n, sums)
         return pa.table({"part": np.full(len(n), group["part"][0].as_py()), "gram": found, "n": n})
 
-    counts = dealt.groupBy("part").applyInArrow(count, "part long, gram long, n long").repartition("gram")
+    shared_dir(docs.sparkSession)
+    counts = dealt.groupBy("part").applyInArrow(count, "part long, gram long, n long").repartition("gram").checkpoint()
     totals = counts.groupBy("gram").agg(F.sum("n").alias("total")).withColumnRenamed("gram", "of")
     others = counts.join(totals, F.col("gram") == F.col("of")).select("part", "gram", (F.col("total") - F.col("n")).alias("others"))
 
