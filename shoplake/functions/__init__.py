@@ -9,7 +9,7 @@ from shoplake.functions.calendar import (
     status_flag,
     utc_date,
 )
-from shoplake.functions.events import decode_json, event_time_has_zone, parse_event_time
+from shoplake.functions.events import decode_json, event_time_has_zone, json_field_names, parse_event_time
 from shoplake.functions.money import (
     as_double,
     cents,
@@ -27,6 +27,7 @@ __all__ = [
     "day_of_week",
     "decode_json",
     "event_time_has_zone",
+    "json_field_names",
     "hour_of_day",
     "money_count",
     "money_mean",

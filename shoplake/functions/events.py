@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegerType, StringType, StructType
 
 # Event-time text accepted by the clean tables: an ISO date, optionally a time
 # of hh:mm[:ss[.fraction up to 6 digits]] after T or a space, and after the
@@ -16,20 +16,66 @@ ISO_EVENT_TIME = (
 # The zone suffix of an accepted event time.
 ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
+# A JSON string (its opening quote, its text) or a JSON number.
+JSON_STRING_OR_NUMBER = (
+    r'(")([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+    r"|(?<![\w.+-])(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN|-?Infinity)(?![\w.+-])"
+)
+# What marked strings and numbers begin with.
+STRING_MARK, NUMBER_MARK = '"n', "\n"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _strict_object(value: Column, object_type: str) -> Column:
+    """The single JSON object in message bytes as ``object_type``, null for anything else.
+
+    Spark's JSON reader turns any value into text, rewrites numbers and ignores what
+    follows the first value.  So every string and number is marked first: as a string
+    that begins with :data:`STRING_MARK` or :data:`NUMBER_MARK`, then its text as sent.
+    An unmarked object after the payload shows that the reader got past its end.
+    Keys are strings too, and so are marked.
+    """
+    marked = F.regexp_replace(value.cast("string"), JSON_STRING_OR_NUMBER, r'"\\$1n$2$3"')
+    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":"end"}]'))
+    parsed = F.from_json(wrapped, f"array<{object_type}>", {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & F.get(p, F.lit(1))["end"].isNotNull())
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
+def _typed(marked: Column, data_type: DataType) -> Column:
+    """A marked JSON value as its field's type; null where the JSON type is another."""
+    number = F.when(marked.startswith(NUMBER_MARK), F.substring(marked, 2, 2**31 - 1))
+    if isinstance(data_type, StringType):
+        return F.when(marked.startswith(STRING_MARK), F.substring(marked, 3, 2**31 - 1)).otherwise(number)
+    if isinstance(data_type, IntegerType):
+        number = F.when(number.rlike(r"^-?\d+\z"), number)
+    return number.try_cast(data_type)
+
+
 def decode_json(value: Column | str, schema: StructType) -> Column:
     """Decode message bytes as one JSON object of ``schema``, permissively.
 
-    A payload that is not a JSON object, or a null value, gives a struct of
+    A payload that is not a single JSON object, or a null value, gives a struct of
     nulls; a field of the wrong JSON type is null alone; a JSON number in a
-    string field keeps its text; names match case-sensitively and extra fields
-    are ignored.
+    string field keeps its text as sent; a bare ``NaN`` is a number; names match
+    case-sensitively and extra fields are ignored.
     """
-    return F.from_json(_col(value).cast("string"), schema)
+    fields = ",".join(f"`{STRING_MARK}{f.name}`:string" for f in schema)
+    payload = _strict_object(_col(value), f"struct<{fields},end:string>")
+    typed = F.transform(
+        F.array(payload),
+        lambda p: F.struct(*[_typed(p[f"{STRING_MARK}{f.name}"], f.dataType).alias(f.name) for f in schema]),
+    )
+    return F.get(typed, F.lit(0))
+
+
+def json_field_names(value: Column | str) -> Column:
+    """Top-level field names of the single JSON object in message bytes; null for anything else."""
+    names = F.map_keys(_strict_object(_col(value), "map<string,string>"))
+    return F.transform(names, lambda name: F.substring(name, 3, 2**31 - 1))
 
 
 def parse_event_time(text: Column | str) -> Column:

@@ -73,11 +73,12 @@ def topic_stream(
 def double_text(x: Column) -> Column:
     """A double as plain decimal text of its shortest round-trip digits (``950000000``, ``527.77``).
 
-    NaN and infinities keep their names; values too large for plain digits keep
-    Spark's exponent form.
+    NaN and infinities keep their names; values too large or too small for plain
+    digits keep Spark's exponent form.
     """
     s = x.cast("string")
-    plain = s.try_cast("decimal(38,18)").cast("string")
+    exact = s.try_cast("decimal(38,18)")
+    plain = F.when(exact.cast("double") == x, exact.cast("string"))
     trimmed = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", "")
     return F.when(x.isNull(), None).when(plain.isNull(), s).otherwise(trimmed)
 
@@ -95,15 +96,20 @@ def to_messages(
     """One unkeyed JSON message per row, in the producers' format.
 
     The value holds the listed columns by name and in order; nulls are written
-    as JSON null, never omitted; timestamps become ISO text with microseconds.
+    as JSON null, never omitted; NaN and infinities are written bare, as the
+    producers do; timestamps become ISO text with microseconds.
     """
     columns = columns or df.columns
     types = dict(df.dtypes)
-    fields = [
-        F.date_format(c, time_format).alias(c) if types[c].startswith("timestamp") else F.col(c)
-        for c in columns
-    ]
-    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+    def member(name: str) -> Column:
+        value = F.date_format(name, time_format) if types[name].startswith("timestamp") else F.col(name)
+        text = F.to_json(F.struct(value.alias(name)), {"ignoreNullFields": "false"})
+        if types[name] in ("double", "float"):
+            text = F.regexp_replace(text, r':"(NaN|-?Infinity)"\}$', ":$1}")
+        return F.substr(text, F.lit(2), F.length(text) - 2)
+
+    value = F.concat(F.lit("{"), F.concat_ws(",", *map(member, columns)), F.lit("}"))
     return df.select(F.lit(None).cast("binary").alias("key"), F.encode(value, "UTF-8").alias("value"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.feeds import FEEDS, INVENTORY, ORDERS, SESSIONS, Feed
-from shoplake.functions import decode_json
+from shoplake.functions import decode_json, json_field_names
 from shoplake.session import store_dir, use_utc
 from shoplake.sources import TableStore, read_bronze, read_topic
 from shoplake.sources.topics import publish, to_messages, topic_stream, value_text
@@ -241,7 +241,7 @@ def decode_topic_batch(spark: SparkSession, source_dir: str, feed: str | None =
 def quarantine_reason(feed: Feed) -> Column:
     """Why a message's payload cannot be used at all, or null when it can."""
     text = F.col("value").cast("string")
-    keys = F.json_object_keys(text)
+    keys = json_field_names("value")
     known = F.array(*[F.lit(c) for c in feed.payload_columns])
     return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -276,7 +276,7 @@ def bad_payload_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def field_drift(envelopes: DataFrame, feed: Feed) -> DataFrame:
     """Top-level JSON field names outside the feed's schema, with counts and first and last sighting."""
-    keys = F.json_object_keys(F.col("value").cast("string"))
+    keys = json_field_names("value")
     declared = [F.lit(c) for c in feed.payload_columns]
     lowered = F.array(*[F.lit(c.lower()) for c in feed.payload_columns])
     names = envelopes.select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.feeds import FEEDS, INVENTORY, ORDERS, SESSIONS, Feed
-from shoplake.functions import cents, parse_event_time
+from shoplake.functions import cents, decode_json, parse_event_time
 from shoplake.operators.cleaning import is_valid
 from shoplake.plans.inventory import STOCK_SIGNS, signed_quantity
 from shoplake.session import store_dir, use_utc
@@ -38,7 +38,7 @@ def decoded_stream(spark: SparkSession, source_dir: str, feed: Feed, fmt: str =
     """A feed's topic as a stream of decoded rows with position, arrival time and parsed event time."""
     envelopes = topic_stream(spark, source_dir, feed, fmt, options)
     decoded = envelopes.select(
-        F.from_json(F.col("value").cast("string"), feed.payload_schema).alias("_p"),
+        decode_json("value", feed.payload_schema).alias("_p"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("arrival_time"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.feeds import FEEDS, ORDERS
 from shoplake.sources import read_bronze, read_topic
-from shoplake.sources.topics import to_messages
+from shoplake.sources.topics import double_text, to_messages
 from shoplake.streaming import ingest
 from tests.conftest import data_dir
 
@@ -70,6 +70,7 @@ def test_published_messages_decode_back_to_the_input(spark):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
 
     assert sorted(map(key, back), key=repr) == sorted(map(key, rows), key=repr)
+    assert any(b'"amount":NaN' in r["value"] for r in messages.collect())
     assert all(b'"user_id":null' in r["value"] for r in messages.collect() if r["value"].find(b'"o2"') >= 0)
 
 
@@ -90,6 +91,53 @@ def test_quarantine_reasons(spark):
     assert got == {1: "null_value", 2: "not_utf8", 3: "not_json_object", 4: "not_json_object", 5: "no_known_field"}
 
 
+def test_decoder_is_strict_about_json_types(spark):
+    # Made-up payloads, one for each way in which a message can be odd.
+    good = ("x", None, None, None, None, None)
+    cases = {
+        '{"order_id":"x","amount":NaN}': ("x", None, None, "nan", None, None),
+        '{"order_id":"x","amount":"NaN"}': good,
+        '{"order_id":"x","amount":"12.5"}': good,
+        '{"order_id":"x","user_id":true,"product_id":{"a":1},"status":[1]}': good,
+        '{"order_id":"x","user_id":12.50,"product_id":1e3,"amount":-2}': ("x", "12.50", "1e3", -2.0, None, None),
+        ' {"order_id":"x", "Order_Id":"y", "more":{"order_id":"z"}} ': good,
+        r'{"order_id":"a\"1, \\","user_id":"\u00e9 2: 3"}': ('a"1, \\', "é 2: 3", None, None, None, None),
+        '{"order_id":"' + "1 " * 50_000 + '"}': ("1 " * 50_000, None, None, None, None, None),
+    }
+    unusable = [
+        '{"order_id":"x"} trailing', '{"order_id":"x"}{"order_id":"y"}', '{"order_id":"x"},{"order_id":"y"}',
+        '{"order_id":"x"}] [', '{"order_id":"x"},{"end":"end"}] [', "{'order_id':'x'}", '[{"order_id":"x"}]',
+        "null", "3", "", '{"order_id":"x"', '{"order_id":012}', "{}",
+    ]
+    rows = [(bytearray(text, "utf-8"), 0, i) for i, text in enumerate([*cases, *unusable])]
+    envelopes = spark.createDataFrame(rows, "value binary, partition int, offset long")
+    decoded = ingest.decode_envelopes(envelopes, ORDERS).orderBy("kafka_offset").collect()
+    got = [tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in row[:6]) for row in decoded]
+    assert got == [*cases.values()] + [(None,) * 6] * len(unusable)
+    full = envelopes.withColumn("topic", F.lit("orders")).withColumn("timestamp", F.current_timestamp())
+    reasons = {r["offset"]: r["reason"] for r in ingest.quarantine(full, ORDERS).collect()}
+    expected = ["not_json_object"] * (len(unusable) - 1) + ["no_known_field"]
+    assert reasons == dict(enumerate(expected, len(cases)))
+    drift = {r["field_name"]: r["case_variant"] for r in ingest.field_drift(full, ORDERS).collect()}
+    assert drift == {"Order_Id": True, "more": False}
+
+
+def test_no_decodable_message_is_quarantined(spark):
+    for feed in FEEDS.values():
+        topic = read_topic(spark, data_dir("sf0.1"), feed)
+        bad = ingest.quarantine(topic, feed).select("partition", "offset")
+        decoded = ingest.decode_envelopes(topic, feed).filter(F.coalesce(*[F.col(c).cast("string") for c in feed.payload_columns]).isNotNull())
+        assert decoded.join(bad, (F.col("partition") == F.col("kafka_partition")) & (F.col("offset") == F.col("kafka_offset"))).count() == 0
+
+
+def test_decimal_text_is_exact(spark):
+    # Made-up doubles: very small and very large ones keep all their digits.
+    values = [1e-20, 527.77, 950000000.0, 1.0, 1e300]
+    texts = spark.createDataFrame([(v,) for v in values], "x double").select(double_text(F.col("x"))).collect()
+    assert [t[0] for t in texts][1:4] == ["527.77", "950000000", "1"]
+    assert [float(t[0]) for t in texts] == values
+
+
 def test_live_preview_runs_over_the_topic_and_stores_nothing(spark):
     src = data_dir("sf0.001")
     query = ingest.start_live_preview(spark, src, available_now=True)
