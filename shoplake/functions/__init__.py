@@ -11,6 +11,7 @@ from shoplake.functions.calendar import (
 )
 from shoplake.functions.events import decode_json, event_time_has_zone, json_field_names, parse_event_time
 from shoplake.functions.money import (
+    CENTS_TYPE,
     as_double,
     cents,
     money_count,
@@ -22,6 +23,7 @@ from shoplake.functions.money import (
 )
 
 __all__ = [
+    "CENTS_TYPE",
     "as_double",
     "cents",
     "day_of_week",

@@ -4,7 +4,8 @@ Amounts arrive as doubles.  Summing doubles gives last bits that depend on row
 order, so every money figure is computed in whole cents: each amount is rounded
 half-up to cents (on its shortest decimal text, so 1.005 becomes 1.01), summed
 as a decimal, and only the final figure is turned back into a double.  NaN and
-infinite amounts have no cent value and add nothing.
+infinite amounts have no cent value and add nothing.  An amount too large for
+the decimal type raises an error rather than vanish from a sum.
 
 Means and percentages are rounded half-up to a fixed number of places with
 integer arithmetic, ``floor((2 * num + den) / (2 * den))``, so the result does
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS_TYPE = "decimal(18,2)"
+CENTS_TYPE = "decimal(28,2)"
 WHOLE = "decimal(38,0)"
 
 
@@ -26,8 +27,11 @@ def _col(c: Column | str) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """The amount rounded half-up to cents as ``decimal(18,2)``; null for NaN, infinity or null."""
-    return _col(amount).try_cast(CENTS_TYPE)
+    """The amount rounded half-up to cents as a decimal; null for NaN, infinity or null."""
+    c = _col(amount)
+    finite = F.abs(c.cast("double")) < float("inf")  # NaN counts as greater than any number
+    too_large = F.raise_error("an amount is too large for exact cents").cast(CENTS_TYPE)
+    return F.when(finite, F.coalesce(c.try_cast(CENTS_TYPE), too_large))
 
 
 def money_sum(amount: Column | str) -> Column:

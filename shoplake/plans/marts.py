@@ -161,7 +161,7 @@ def _stg_sql(clean_sql: str, time_name: str) -> str:
 
 
 def _money_sql(col: str) -> str:
-    return f"try_cast(CAST({col} AS VARCHAR) AS DECIMAL(18,2))"
+    return f"try_cast(CAST({col} AS VARCHAR) AS DECIMAL(28,2))"
 
 
 def _mean_sql(cents_sum: str, count: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.feeds import ORDERS, SESSIONS
-from shoplake.functions import as_double, cents, money_count, money_mean, money_share, money_sum, percent
+from shoplake.functions import CENTS_TYPE, as_double, cents, money_count, money_mean, money_share, money_sum, percent
 from shoplake.operators.ranking import global_position, position_score
 from shoplake.plans.marts import build_dim_users, build_fact_orders
 from shoplake.plans.staging import staged
@@ -67,7 +67,7 @@ def rolling_revenue(fact: DataFrame, days: int = 7) -> DataFrame:
         "product_id",
         "day",
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-        F.coalesce("_revenue", F.lit(0).cast("decimal(18,2)")).alias("_revenue"),
+        F.coalesce("_revenue", F.lit(0).cast(CENTS_TYPE)).alias("_revenue"),
     )
     # Days are dense after filling, so the trailing window is a row window.
     w = Window.partitionBy("product_id").orderBy("day").rowsBetween(-(days - 1), 0)

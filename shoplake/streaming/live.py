@@ -1,16 +1,15 @@
 """Live monitoring streams over the topics.
 
-Each query decodes a topic exactly like the raw ingest, keeps one stateful
-aggregation, and runs in update mode: every micro-batch emits the groups it
-changed, and a ``foreachBatch`` sink replaces those groups in a versioned sink
-table.  Replacing is idempotent, so a micro-batch replayed after a failure
-gives the same table; the checkpoint records consumed offsets and operator
-state, so a restart resumes without double counting.
-
-Repeated messages (producer retries) are collapsed inside the aggregation by
-keeping the set of message identities per group; the figures are computed
-from those sets.  Event-time windows carry a watermark, so state for windows
-older than the lateness allowance is dropped.
+Each query decodes a topic exactly like the raw ingest, drops repeated messages,
+keeps one stateful aggregation, and runs in update mode: every micro-batch appends
+the groups that it changed to a sink table, marked with the batch's number.  The
+current figures of a group are those of its latest batch, so a micro-batch replayed
+after a failure changes nothing; the checkpoint records consumed offsets and
+operator state, so a restart resumes without double counting.
+
+No group holds a set of its messages or users: distinct orders and users are
+groups of their own, which the report over the sink table counts.  Event-time
+windows carry a watermark, so state older than the lateness allowance is dropped.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.feeds import FEEDS, INVENTORY, ORDERS, SESSIONS, Feed
-from shoplake.functions import cents, decode_json, parse_event_time
+from shoplake.functions import decode_json, money_sum, parse_event_time
 from shoplake.operators.cleaning import is_valid
 from shoplake.plans.inventory import STOCK_SIGNS, signed_quantity
 from shoplake.session import store_dir, use_utc
@@ -32,6 +31,8 @@ from shoplake.sources.topics import topic_stream
 from shoplake.streaming.ingest import decode_envelopes
 
 LATENESS = "21 days"
+#: Change this with the rules of any live query: old state and results don't fit new rules.
+RULES_VERSION = "rules-2"
 
 
 def decoded_stream(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "parquet", options=None) -> DataFrame:
@@ -53,89 +54,84 @@ def qualified(stream: DataFrame, feed: Feed, need_time: bool = True) -> DataFram
     return out.filter(F.col("event_time").isNotNull()) if need_time else out
 
 
-def upsert_into(store: TableStore, name: str, keys: Sequence[str]):
-    """A ``foreachBatch`` function replacing the batch's groups in table ``name``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(name):
-            current = store.read(name)
-            kept = current.join(batch.select(*keys), list(keys), "left_anti").select(*batch.columns)
-            store.write(name, kept.unionByName(batch))
-        else:
-            store.write(name, batch)
-
-    return write
+def live_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the live sinks and checkpoints, apart for each version of the rules."""
+    return f"{store_dir(spark, source_dir)}/live/{RULES_VERSION}"
 
 
 def run_upsert_stream(
     spark: SparkSession, source_dir: str, name: str, aggregated: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Run an update-mode aggregation over everything available, upserting into a sink table."""
-    store = TableStore(spark, f"{store_dir(spark, source_dir)}/live")
-    checkpoint = f"{store.root}/_checkpoints/{name}"
+    """Run an update-mode aggregation over everything available; the latest row of each group ever seen."""
+    root = live_root(spark, source_dir)
+    table = f"{root}/{name}"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+
     query: StreamingQuery = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(upsert_into(store, name, keys))
-        .option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
+        .option("checkpointLocation", f"{root}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store.read(name)
+    figures = [c for c in aggregated.columns if c not in keys]
+    latest = spark.read.parquet(table).groupBy(*keys).agg(F.max_by(F.struct(*figures), "batch_id").alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*aggregated.columns)
 
 
 def _window_columns(window: Column) -> list[Column]:
     return [window.start.alias("window_start"), window.end.alias("window_end")]
 
 
-def product_order_windows(stream: DataFrame) -> DataFrame:
-    """Per product and hourly event-time window: collapsed messages, distinct orders and amount."""
-    msgs = qualified(stream, ORDERS).withWatermark("event_time", LATENESS)
-    message = F.struct("order_id", "status", "timestamp", cents("amount").alias("cents"))
-    agg = msgs.groupBy(F.window("event_time", "1 hour").alias("w"), "product_id").agg(
-        F.collect_set(message).alias("_msgs")
+def order_windows(stream: DataFrame) -> DataFrame:
+    """Per order, product and hourly event-time window: its different messages and their amount."""
+    messages = (
+        qualified(stream, ORDERS)
+        .withWatermark("event_time", LATENESS)
+        .dropDuplicates(["order_id", "status", "timestamp", "event_time"])
     )
-    amount = F.aggregate(
-        "_msgs",
-        F.lit(0).cast("decimal(38,2)"),
-        lambda acc, m: (acc + F.coalesce(m["cents"], F.lit(0))).cast("decimal(38,2)"),
-    )
-    return agg.select(
-        *_window_columns(F.col("w")),
-        "product_id",
-        F.size("_msgs").cast("long").alias("events"),
-        F.size(F.array_distinct(F.transform("_msgs", lambda m: m["order_id"]))).cast("long").alias("orders"),
-        amount.cast("double").alias("amount_sum"),
+    agg = messages.groupBy(F.window("event_time", "1 hour").alias("w"), "product_id", "order_id").agg(
+        F.count(F.lit(1)).alias("events"), money_sum("amount").alias("amount")
     )
+    return agg.select(*_window_columns(F.col("w")), "product_id", "order_id", "events", "amount")
 
 
 def stream_product_order_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live order activity per product in hourly event-time windows."""
     use_utc(spark)
-    agg = product_order_windows(decoded_stream(spark, source_dir, ORDERS))
-    return run_upsert_stream(spark, source_dir, "product_order_windows", agg, ["window_start", "product_id"])
+    windows = order_windows(decoded_stream(spark, source_dir, ORDERS))
+    keys = ["window_start", "window_end", "product_id"]
+    orders = run_upsert_stream(spark, source_dir, "order_windows", windows, [*keys, "order_id"])
+    return orders.groupBy(*keys).agg(
+        F.sum("events").alias("events"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").cast("double").alias("amount_sum"),
+    )
 
 
-def device_sliding_views(stream: DataFrame) -> DataFrame:
-    """Per device, ten-minute windows sliding every five minutes: collapsed views and users."""
-    views = qualified(stream, SESSIONS).withWatermark("event_time", LATENESS)
-    message = F.struct("session_id", "duration_seconds", "timestamp")
-    agg = views.groupBy(F.window("event_time", "10 minutes", "5 minutes").alias("w"), "device").agg(
-        F.collect_set(message).alias("_msgs"), F.collect_set("user_id").alias("_users")
+def user_views(stream: DataFrame) -> DataFrame:
+    """Different views per user and device in ten-minute windows sliding every five minutes."""
+    views = (
+        qualified(stream, SESSIONS)
+        .withWatermark("event_time", LATENESS)
+        .dropDuplicates(["session_id", "duration_seconds", "timestamp", "event_time"])
     )
-    return agg.select(
-        *_window_columns(F.col("w")),
-        "device",
-        F.size("_msgs").cast("long").alias("views"),
-        F.size("_users").cast("long").alias("users"),
+    agg = views.groupBy(F.window("event_time", "10 minutes", "5 minutes").alias("w"), "device", "user_id").agg(
+        F.count(F.lit(1)).alias("views")
     )
+    return agg.select(*_window_columns(F.col("w")), "device", "user_id", "views")
 
 
 def stream_device_sliding_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live page views per device in sliding ten-minute windows."""
     use_utc(spark)
-    agg = device_sliding_views(decoded_stream(spark, source_dir, SESSIONS))
-    return run_upsert_stream(spark, source_dir, "device_sliding_views", agg, ["window_start", "device"])
+    windows = user_views(decoded_stream(spark, source_dir, SESSIONS))
+    keys = ["window_start", "window_end", "device"]
+    users = run_upsert_stream(spark, source_dir, "user_views", windows, [*keys, "user_id"])
+    return users.groupBy(*keys).agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("users"))
 
 
 def stock_levels(stream: DataFrame, signs: dict[str, int] = STOCK_SIGNS) -> DataFrame:
@@ -168,13 +164,16 @@ def arrival_flags(stream: DataFrame) -> DataFrame:
 
 
 def arrival_lag(streams: list[DataFrame]) -> DataFrame:
-    """Messages per topic and arrival hour, with counts of missing, stale and early event times."""
+    """Messages per topic and arrival hour, with counts of missing, stale and early event times.
+
+    There is no watermark, since one topic running ahead would drop the messages of
+    another; the state is one small row per topic and hour.
+    """
     flags = arrival_flags(streams[0])
     for s in streams[1:]:
         flags = flags.unionByName(arrival_flags(s))
     return (
-        flags.withWatermark("arrival_time", "1 hour")
-        .groupBy("topic", F.window("arrival_time", "1 hour").alias("w"))
+        flags.groupBy("topic", F.window("arrival_time", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if("no_time").alias("no_time"),
@@ -201,7 +200,7 @@ def stream_dedup_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     decoded = decode_envelopes(topic_stream(spark, source_dir, ORDERS), ORDERS)
     firsts = decoded.filter(F.col("order_id").isNotNull()).dropDuplicates(["order_id"])
-    root = f"{store_dir(spark, source_dir)}/live"
+    root = live_root(spark, source_dir)
     query = (
         firsts.writeStream.outputMode("append")
         .format("parquet")
@@ -227,14 +226,16 @@ def stream_silver(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "
     from shoplake.streaming.ingest import to_bronze
 
     use_utc(spark)
-    store = TableStore(spark, f"{store_dir(spark, source_dir)}/live/{feed.silver_table}")
+    store = TableStore(spark, f"{live_root(spark, source_dir)}/{feed.silver_table}")
     merger = CleanTableMerger(store, feed)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         run_time = dt.datetime.now(dt.timezone.utc)
+        batch = batch.persist()
         if not store.exists(merger.name):
             merger.initialize(batch.limit(0), run_time)
         merger.merge_rows(batch, run_time)
+        batch.unpersist()
 
     query = (
         to_bronze(topic_stream(spark, source_dir, feed, fmt, options), feed)
@@ -252,96 +253,39 @@ def stream_silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_silver(spark, source_dir, ORDERS)
 
 
-JOIN_WINDOW_SECONDS = 1800
-ATTRIBUTION_SCHEMA = (
-    "order_id string, user_id string, order_timestamp timestamp, session_id string, "
-    "page_viewed string, device string, gap_seconds long"
-)
+def order_views(orders: DataFrame, views: DataFrame, before: str = "30 minutes") -> DataFrame:
+    """Every live order with each view of the same user in the time ``before`` it.
 
-
-def order_session_join(orders: DataFrame, views: DataFrame, buckets: int = 64) -> DataFrame:
-    """Live orders with the same user's latest page view in the preceding thirty minutes.
-
-    Users are spread over ``buckets`` state groups by a hash of the user id;
-    each group matches all of its users' orders at once.  State keeps, per
-    user, only the views of that user's last thirty minutes of event time.
+    Both sides wait in state until the watermark passes them, so it doesn't matter
+    which of the two arrives first.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so Spark ships it with the query: executors need no copy of this package.
-    def attribute_bucket(key, batches, state):
-        """Match each arriving order to its user's latest earlier view within the window."""
-        import json
-
-        import pandas as pd
-
-        window = pd.Timedelta(seconds=JOIN_WINDOW_SECONDS)
-        view_cols = ["user_id", "ts", "session_id", "page_viewed", "device"]
-        kept = json.loads(state.get[0]) if state.exists else []
-        views = pd.DataFrame(kept, columns=view_cols)
-        views["ts"] = pd.to_datetime(views["ts"], utc=True)
-        orders = []
-        for pdf in batches:
-            new_views = pdf[pdf["_kind"] == 0][["user_id", "_ts", "session_id", "page_viewed", "device"]]
-            new_views = new_views.rename(columns={"_ts": "ts"})
-            new_views["ts"] = pd.to_datetime(new_views["ts"], utc=True)
-            views = pd.concat([views, new_views], ignore_index=True)
-            orders.append(pdf[pdf["_kind"] == 1][["order_id", "user_id", "_ts"]])
-        orders = pd.concat(orders, ignore_index=True)
-        orders["_ts"] = pd.to_datetime(orders["_ts"], utc=True)
-        views = views.sort_values(["ts", "session_id"], kind="mergesort").reset_index(drop=True)
-        # Latest view of the same user at or before each order within the window;
-        # among views at the same time the last in (time, session id) order wins.
-        matched = pd.merge_asof(
-            orders.sort_values("_ts", kind="mergesort"),
-            views.assign(view_ts=views["ts"]),
-            left_on="_ts",
-            right_on="ts",
-            by="user_id",
-            direction="backward",
-            tolerance=window,
-        )
-        gap = (matched["_ts"] - matched["view_ts"]).dt.total_seconds() // 1
-        result = pd.DataFrame(
-            {
-                "order_id": matched["order_id"],
-                "user_id": matched["user_id"],
-                "order_timestamp": matched["_ts"],
-                "session_id": matched["session_id"],
-                "page_viewed": matched["page_viewed"],
-                "device": matched["device"],
-                "gap_seconds": gap.astype("Int64"),
-            }
-        )
-        if len(views):
-            latest = views.groupby("user_id")["ts"].transform("max")
-            views = views[views["ts"] >= latest - window]
-        rows = [[u, t.isoformat(), sid, p, d] for u, t, sid, p, d in views[view_cols].itertuples(index=False)]
-        state.update((json.dumps(rows),))
-        yield result
-
-    def tagged(df: DataFrame) -> DataFrame:
-        return df.withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-
-    o = qualified(orders, ORDERS).select(
-        "user_id", F.col("event_time").alias("_ts"), F.lit(1).alias("_kind"), "order_id",
-        F.lit(None).cast("string").alias("session_id"), F.lit(None).cast("string").alias("page_viewed"),
-        F.lit(None).cast("string").alias("device"),
-    )
-    v = qualified(views, SESSIONS).select(
-        "user_id", F.col("event_time").alias("_ts"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("string").alias("order_id"), "session_id", "page_viewed", "device",
-    )
-    return tagged(o).unionByName(tagged(v)).groupBy("_bucket").applyInPandasWithState(
-        attribute_bucket, ATTRIBUTION_SCHEMA, "views string", "append", GroupStateTimeout.NoTimeout
+    ordered = qualified(orders, ORDERS).select(
+        "order_id", "user_id", F.col("event_time").alias("order_timestamp")
+    ).withWatermark("order_timestamp", LATENESS)
+    viewed = qualified(views, SESSIONS).select(
+        F.col("user_id").alias("viewer"), F.col("event_time").alias("view_timestamp"), "session_id", "page_viewed", "device"
+    ).withWatermark("view_timestamp", LATENESS)
+    in_time = F.col("view_timestamp").between(F.col("order_timestamp") - F.expr(f"INTERVAL {before}"), F.col("order_timestamp"))
+    return ordered.join(viewed, (F.col("user_id") == F.col("viewer")) & in_time).drop("viewer")
+
+
+def latest_views(matches: DataFrame) -> DataFrame:
+    """The latest view before each order; of views at the same time, the one with the greatest session id."""
+    view = F.struct("view_timestamp", "session_id", "page_viewed", "device")
+    gap = F.unix_seconds("order_timestamp") - F.unix_seconds("view_timestamp")
+    return (
+        matches.groupBy("order_id", "user_id", "order_timestamp")
+        .agg(F.max(view).alias("_view"))
+        .select("order_id", "user_id", "order_timestamp", "_view.*")
+        .withColumn("gap_seconds", gap)
     )
 
 
 def stream_order_session_join(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Join live orders to the same user's page views in the preceding thirty minutes, across two topics."""
+    """Live orders that follow a page view of the same user within thirty minutes, with the latest such view."""
     use_utc(spark)
-    joined = order_session_join(decoded_stream(spark, source_dir, ORDERS), decoded_stream(spark, source_dir, SESSIONS))
-    root = f"{store_dir(spark, source_dir)}/live"
+    joined = order_views(decoded_stream(spark, source_dir, ORDERS), decoded_stream(spark, source_dir, SESSIONS))
+    root = live_root(spark, source_dir)
     query = (
         joined.writeStream.outputMode("append")
         .format("parquet")
@@ -351,4 +295,4 @@ def stream_order_session_join(spark: SparkSession, source_dir: str) -> DataFrame
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/order_session_join")
+    return latest_views(spark.read.parquet(f"{root}/order_session_join"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from shoplake.functions import cents, money_mean, parse_event_time, percent, rounded_ratio
+from shoplake.functions import cents, money_mean, money_sum, parse_event_time, percent, rounded_ratio
 
 
 def test_event_time_accepts_only_iso_forms(spark):
@@ -50,3 +51,10 @@ def test_money_mean_rounds_cents_half_up(spark):
     df = spark.createDataFrame([(150.01, 2), (0.05, 2), (10.0, 0)], "s double, n long")
     got = [r[0] for r in df.select(money_mean(F.col("s").cast("decimal(18,2)"), "n")).collect()]
     assert got == [75.01, 0.03, None]
+
+
+def test_large_amounts_count_and_too_large_ones_raise(spark):
+    df = spark.createDataFrame([(1e17,), (1e17,), (0.25,), (float("nan"),)], "a double")
+    assert df.select(money_sum("a").cast("string")).first()[0] == "200000000000000000.25"
+    with pytest.raises(Exception, match="too large"):
+        spark.createDataFrame([(1e40,)], "a double").select(money_sum("a")).collect()

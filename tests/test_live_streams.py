@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from shoplake.feeds import INVENTORY, ORDERS, SESSIONS
 from shoplake.functions import cents
 from shoplake.plans.inventory import signed_quantity
 from shoplake.sources import read_topic
+from shoplake.sources.topics import ENVELOPE_SCHEMA
 from shoplake.streaming import live
 from shoplake.streaming.ingest import decode_envelopes
 from shoplake.operators.cleaning import is_valid
@@ -63,29 +68,72 @@ def test_streaming_clean_orders_equal_a_rebuild_over_the_topic(spark):
     assert got.exceptAll(rebuilt).count() == 0
 
 
-def test_live_order_session_join_matches_brute_force(spark):
-    import pandas as pd
+def _envelopes(spark, path, *messages):
+    """Append made-up messages (offset, arrival time, payload) to a topic folder, as one file."""
+    rows = [(None, bytearray(json.dumps(p), "utf-8"), "t", 0, o, dt.datetime.fromisoformat(at), 0) for o, at, p in messages]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
-    src = data_dir("sf0.001")
-    got = live.stream_order_session_join(spark, src).toPandas()
-    views = (
-        _static_rows(spark, src, SESSIONS)
-        .filter(is_valid(SESSIONS) & F.col("event_time").isNotNull())
-        .select("user_id", "event_time", "session_id")
-        .toPandas()
+
+def test_live_order_session_join_matches_brute_force(spark):
+    src = data_dir("sf0.1")
+    got = live.stream_order_session_join(spark, src)
+    views = _static_rows(spark, src, SESSIONS).filter(is_valid(SESSIONS) & F.col("event_time").isNotNull())
+    orders = _static_rows(spark, src, ORDERS).filter(is_valid(ORDERS) & F.col("event_time").isNotNull())
+    by_user = defaultdict(list)
+    for v in views.select("user_id", "event_time", "session_id").collect():
+        by_user[v.user_id].append((v.event_time, v.session_id))
+    want = set()
+    for o in orders.select("order_id", "user_id", "event_time").collect():
+        seen = [v for v in by_user[o.user_id] if dt.timedelta(0) <= o.event_time - v[0] <= dt.timedelta(minutes=30)]
+        if seen:
+            want.add((*o, *max(seen)))
+    rows = got.select("order_id", "user_id", "order_timestamp", "view_timestamp", "session_id").collect()
+    assert len(rows) == len(want) > 0 and set(map(tuple, rows)) == want
+
+
+def test_live_join_finds_a_view_that_arrives_after_its_order(spark, scratch_dir):
+    # Made-up messages: the view happened before the order but arrives one run later.
+    order = {"order_id": "o", "user_id": "u", "product_id": "p", "amount": 1.0, "status": "placed", "timestamp": "2026-05-01T10:00:00"}
+    view = {"session_id": "s", "user_id": "u", "page_viewed": "home", "duration_seconds": 5, "device": "mobile", "timestamp": "2026-05-01T09:50:00"}
+    _envelopes(spark, f"{scratch_dir}/orders_topic.parquet", (0, "2026-05-01T10:00:01", order))
+    _envelopes(spark, f"{scratch_dir}/sessions_topic.parquet", (0, "2026-05-01T09:00:00", view | {"user_id": "other"}))
+    assert live.stream_order_session_join(spark, scratch_dir).count() == 0
+    _envelopes(spark, f"{scratch_dir}/sessions_topic.parquet", (1, "2026-05-01T11:00:00", view))
+    assert [(r.order_id, r.session_id, r.gap_seconds) for r in live.stream_order_session_join(spark, scratch_dir).collect()] == [("o", "s", 600)]
+
+
+def test_arrival_monitor_counts_a_lagging_topic_after_a_restart(spark, scratch_dir):
+    # Made-up messages: orders arrive days behind the page views.
+    for feed in (ORDERS, SESSIONS, INVENTORY):
+        _envelopes(spark, f"{scratch_dir}/{feed.topic_table}.parquet", (0, "2026-05-09T10:00:00", {}))
+    live.stream_arrival_lag_monitor(spark, scratch_dir)
+    _envelopes(spark, f"{scratch_dir}/orders_topic.parquet", (1, "2026-05-01T10:00:00", {}), (2, "2026-05-09T10:30:00", {}))
+    got = live.stream_arrival_lag_monitor(spark, scratch_dir)
+    assert got.agg(F.sum("messages")).first()[0] == 5
+
+
+def test_repeated_messages_count_once_whatever_their_amount(spark, scratch_dir):
+    # Made-up copies of one message, in two runs.
+    order = {"order_id": "o", "user_id": "u", "product_id": "p", "amount": 5.0, "status": "placed", "timestamp": "2026-05-01T10:00:00"}
+    topic = f"{scratch_dir}/orders_topic.parquet"
+    _envelopes(spark, topic, (0, "2026-05-01T10:00:01", order), (1, "2026-05-01T10:00:02", order | {"order_id": "o2"}))
+    live.stream_product_order_windows(spark, scratch_dir)
+    _envelopes(spark, topic, (2, "2026-05-01T10:00:03", order | {"amount": 6.0}), (3, "2026-05-01T10:00:04", order | {"status": "shipped"}))
+    row = live.stream_product_order_windows(spark, scratch_dir).first()
+    assert (row.events, row.orders, row.amount_sum) == (3, 2, 15.0)
+
+
+def test_device_windows_stream_equals_batch(spark):
+    src = data_dir("sf0.01")
+    got = live.stream_device_sliding_views(spark, src)
+    rows = _static_rows(spark, src, SESSIONS).filter(is_valid(SESSIONS) & F.col("event_time").isNotNull())
+    want = (
+        rows.dropDuplicates(["session_id", "duration_seconds", "timestamp"])
+        .groupBy(F.window("event_time", "10 minutes", "5 minutes").alias("w"), "device")
+        .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("users"))
+        .select("w.start", "w.end", "device", "views", "users")
     )
-    orders = _static_rows(spark, src, ORDERS).filter(is_valid(ORDERS) & F.col("event_time").isNotNull()).count()
-    assert len(got) == orders
-    views["event_time"] = pd.to_datetime(views["event_time"])
-    for r in got.itertuples():
-        ts = pd.Timestamp(r.order_timestamp)
-        cand = views[(views.user_id == r.user_id) & (views.event_time <= ts)
-                     & (views.event_time >= ts - pd.Timedelta(seconds=1800))]
-        if len(cand):
-            best = cand.sort_values(["event_time", "session_id"]).iloc[-1]
-            assert r.session_id == best.session_id
-        else:
-            assert r.session_id is None or pd.isna(r.session_id)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
 
 
 def test_live_windows_resume_without_double_counting(spark):
