@@ -54,16 +54,3 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.count_if(F.col("n") > 1).alias("failures"))
     )
-
-
-def not_null_failures(df: DataFrame, column: str) -> DataFrame:
-    """One row: the number of rows whose ``column`` is null."""
-    return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-
-
-def accepted_values_failures(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """One row: the number of distinct non-null values outside ``values``."""
-    c = F.col(column)
-    return df.agg(
-        F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(values)), c)).alias("failures")
-    )

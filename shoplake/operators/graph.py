@@ -1,12 +1,10 @@
 """Weighted PageRank by power iteration on DataFrames.
 
-Each step joins the transition list with the current ranks and sums the
-contributions per destination; the rank mass of pages without outgoing moves
-is spread evenly.  The rank table has one row per page.  It is broadcast to
-the transition list only while the page count, checked up front, is at most
-``broadcast_limit``; above that both sides are shuffle-joined.  Each step's
-ranks are cached, and every few steps they are checkpointed to the shared
-checkpoint folder, which cuts the lineage a lost executor has to replay.
+Pages get numeric ids first, so that the steps shuffle numbers, not page text.  A
+step joins the transition list with the current ranks and sums what flows into each
+page.  Pages without outgoing moves spread their rank evenly, which only scales all
+ranks; dividing by their sum at the end has the same effect.  Several steps run as
+one job, whose result is written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.session import shared_dir
+
 
 def pagerank(
     edges: DataFrame,
@@ -23,60 +23,44 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-7,
     max_iterations: int = 1000,
-    checkpoint_every: int = 10,
-    broadcast_limit: int = 2_000_000,
+    steps_per_job: int = 5,
 ) -> DataFrame:
     """Stationary ranks ``(page, rank)`` of the weighted graph; ranks sum to 1.
 
-    Stops when one step changes the ranks by less than ``tolerance`` in L1
-    norm; the distance to the fixed point is then below
-    ``tolerance * damping / (1 - damping)``.
+    Stops when ``steps_per_job`` steps change the ranks by less than ``tolerance``
+    of their sum.  Raises an error if that takes more than ``max_iterations`` steps.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
-    out_weight = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    pages = e.select(F.col("src").alias("page")).union(e.select(F.col("dst").alias("page"))).distinct()
-    # One row per page with a flag for pages without outgoing moves.
-    nodes = (
-        pages.join(out_weight.select(F.col("src").alias("page"), F.lit(False).alias("dangling")), "page", "left")
-        .select("page", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .checkpoint()
-    )
+    pages = e.select(F.explode(F.array("src", "dst")).alias("page")).distinct()
+    nodes = pages.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("page", F.lit(None).cast("double").alias("rank"))
-    small = n <= broadcast_limit
+    out_weight = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = (
-        e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+        e.join(out_weight, "src")
+        .join(nodes.select(F.col("page").alias("src"), F.col("id").alias("from")), "src")
+        .join(nodes.select(F.col("page").alias("dst"), F.col("id").alias("to")), "dst")
+        .select("from", "to", (F.col("w") / F.col("out_w") * damping).alias("share"))
+        .checkpoint()
     )
-    base = (1.0 - damping) / n
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    for step in range(1, max_iterations + 1):
-        current = ranks.select(F.col("page").alias("src"), "rank")
-        contrib = (
-            transitions.join(F.broadcast(current) if small else current, "src")
-            .groupBy(F.col("dst").alias("page"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
-        )
-        new_ranks = nodes.join(F.broadcast(contrib) if small else contrib, "page", "left").select(
-            "page",
-            "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(mass / n))).alias("rank"),
-        )
-        new_ranks = new_ranks.checkpoint() if step % checkpoint_every == 0 else new_ranks.persist()
-        # One job per step: next step's dangling mass and this step's change.
-        old = ranks.select("page", F.col("rank").alias("_old"))
-        stats = (
-            new_ranks.join(F.broadcast(old) if small else old, "page")
-            .agg(
-                F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass"),
-                F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
+    start = nodes.select("id", F.lit((1.0 - damping) / n).alias("rank"))
+    ranks = start
+    for _ in range(0, max_iterations, steps_per_job):
+        stepped = ranks
+        for _ in range(steps_per_job):
+            flows = transitions.join(stepped, F.col("from") == F.col("id")).select(
+                F.col("to").alias("id"), (F.col("share") * F.col("rank")).alias("rank")
             )
+            stepped = start.unionByName(flows).groupBy("id").agg(F.sum("rank").alias("rank"))
+        stepped = stepped.checkpoint()
+        change, total = (
+            stepped.join(ranks.withColumnRenamed("rank", "old"), "id")
+            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum("rank"))
             .first()
         )
-        ranks.unpersist()
-        ranks = new_ranks
-        mass = stats["mass"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
-            break
-    return ranks.select("page", "rank")
+        ranks = stepped
+        if change < tolerance * total:
+            return nodes.join(ranks, "id").select("page", (F.col("rank") / total).alias("rank"))
+    raise RuntimeError(f"ranks still change after {max_iterations} steps")

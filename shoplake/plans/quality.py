@@ -20,6 +20,7 @@ from shoplake.plans.marts import build_dim_products, build_dim_users, build_fact
 from shoplake.plans.staging import staged
 from shoplake.session import use_utc
 from shoplake.sources import read_bronze, read_topic
+from shoplake.streaming.ingest import unseen_messages
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -329,11 +330,7 @@ def freshness(raw: DataFrame, topic: DataFrame, feed: Feed, as_of: str) -> DataF
     last_ingested = raw.agg(F.max("ingestion_timestamp")).scalar()
     last_event = raw.agg(F.max(F.when(ts <= cutoff, ts))).scalar()
     last_message = topic.agg(F.max("timestamp")).scalar()
-    pending = (
-        topic.join(positions(raw), ["partition", "offset"], "left_anti")
-        .agg(F.count(F.lit(1)))
-        .scalar()
-    )
+    pending = unseen_messages(raw, topic).agg(F.count(F.lit(1))).scalar()
     lag = F.floor(_seconds_between(last_message, last_ingested))
     return raw.sparkSession.range(1).select(
         F.lit(feed.name).alias("feed"),
@@ -363,14 +360,14 @@ def offset_gaps(raw: DataFrame, topic: DataFrame, feed: Feed) -> DataFrame:
     """Per partition: topic messages missing from the raw table, doubled positions, raw extent."""
     cutoff = raw.agg(F.max("ingestion_timestamp")).scalar()
     held = positions(raw)
-    considered = topic.filter(F.col("timestamp") <= cutoff)
+    considered = F.coalesce(F.col("timestamp") <= cutoff, F.lit(False))
     topic_side = (
-        considered.select("partition", "offset")
+        topic.select("partition", "offset", considered.alias("_due"))
         .join(held.select("partition", "offset", F.lit(True).alias("_held")), ["partition", "offset"], "left")
         .groupBy("partition")
         .agg(
-            F.count(F.lit(1)).alias("topic_messages"),
-            F.count_if(F.col("_held").isNull()).alias("missing"),
+            F.count_if("_due").alias("topic_messages"),
+            F.count_if(F.col("_due") & F.col("_held").isNull()).alias("missing"),
         )
     )
     raw_side = held.groupBy("partition").agg(
@@ -548,10 +545,11 @@ def _expected_report_sql() -> dict[str, str]:
             f"SELECT '{f.name}' AS feed, CAST(coalesce(t.partition, r.partition) AS INTEGER) AS partition, "
             f"coalesce(t.topic_messages, 0) AS topic_messages, coalesce(t.missing, 0) AS missing, "
             f"coalesce(r.doubled, 0) AS doubled, r.max_raw_offset, coalesce(r.raw_rows, 0) AS raw_rows FROM ("
-            f"SELECT m.partition, count(*) AS topic_messages, count_if(h.partition IS NULL) AS missing "
-            f"FROM {f.topic_table} m LEFT JOIN (SELECT DISTINCT kafka_partition AS partition, kafka_offset AS \"offset\" "
+            f"SELECT m.partition, count_if(due) AS topic_messages, count_if(due AND h.partition IS NULL) AS missing "
+            f"FROM (SELECT partition, \"offset\", timestamp <= (SELECT max(ingestion_timestamp) FROM {f.bronze_table}) AS due "
+            f"FROM {f.topic_table}) m LEFT JOIN (SELECT DISTINCT kafka_partition AS partition, kafka_offset AS \"offset\" "
             f"FROM {f.bronze_table}) h ON m.partition = h.partition AND m.\"offset\" = h.\"offset\" "
-            f"WHERE m.timestamp <= (SELECT max(ingestion_timestamp) FROM {f.bronze_table}) GROUP BY m.partition) t "
+            f"GROUP BY m.partition) t "
             f"FULL OUTER JOIN (SELECT partition, count_if(copies > 1) AS doubled, max(\"offset\") AS max_raw_offset, "
             f"CAST(sum(copies) AS BIGINT) AS raw_rows FROM (SELECT kafka_partition AS partition, kafka_offset AS \"offset\", "
             f"count(*) AS copies FROM {f.bronze_table} GROUP BY 1, 2) GROUP BY partition) r ON t.partition = r.partition"

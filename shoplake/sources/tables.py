@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.feeds import Feed
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Where table ``name`` lives in a source folder: ``<source_dir>/<name>.parquet``."""
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+FORMAT_CONF = "shoplake.table.format"
+
+
+def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Where table ``name`` lives in a source folder: ``<name>.parquet``, or ``<name>`` in other formats."""
+    return f"{source_dir.rstrip('/')}/{name}{'.parquet' if fmt == 'parquet' else ''}"
 
 
 def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -18,8 +21,9 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables."""
-    return table_scan(spark, table_path(source_dir, name))
+    """Read table ``name`` of a source folder in the session's table format, Parquet unless set."""
+    fmt = spark.conf.get(FORMAT_CONF, "parquet")
+    return table_scan(spark, table_path(source_dir, name, fmt), fmt)
 
 
 def read_bronze(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:

@@ -9,6 +9,7 @@ resumes where the last run stopped and no message is lost or repeated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.feeds import FEEDS, INVENTORY, ORDERS, SESSIONS, Feed
 from shoplake.functions import decode_json, json_field_names
-from shoplake.session import store_dir, use_utc
+from shoplake.session import STORE_CONF, store_dir, use_utc
 from shoplake.sources import TableStore, read_bronze, read_topic
 from shoplake.sources.topics import publish, to_messages, topic_stream, value_text
 
@@ -71,11 +72,16 @@ def stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str,
     return f"{root}/streams/{name}", f"{root}/streams/_checkpoints/{name}"
 
 
-def ingest_bronze(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
-    """Stream a feed's topic from its earliest offset into its raw table and return the table."""
+def ingest_bronze(
+    spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Stream a feed's topic from its earliest offset into its raw table and return the table.
+
+    ``fmt="kafka"`` reads the topic from the broker that ``options`` name.
+    """
     use_utc(spark)
     table, checkpoint = stream_paths(spark, source_dir, feed.bronze_table)
-    query = start_bronze_ingest(topic_stream(spark, source_dir, feed), feed, table, checkpoint)
+    query = start_bronze_ingest(topic_stream(spark, source_dir, feed, fmt, options), feed, table, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(table)
 
@@ -126,11 +132,24 @@ def resume_kafka_ingest(
     return start_bronze_ingest(stream, feed, table_path, checkpoint)
 
 
+def within_topic(raw: DataFrame, topic: DataFrame) -> DataFrame:
+    """Raw rows at or after the topic's least offset of their partition.
+
+    A topic keeps only recent messages.  The least offsets, one per partition, become
+    a plain filter, so the scan of the raw table skips what is older.
+    """
+    least = topic.where("partition is not null").groupBy("partition").agg(F.min("offset").alias("least")).collect()
+    recent = F.lit(False)
+    for row in least:
+        recent = recent | ((F.col("kafka_partition") == row["partition"]) & (F.col("kafka_offset") >= row["least"]))
+    return raw.filter(recent)
+
+
 def unseen_messages(raw: DataFrame, topic: DataFrame) -> DataFrame:
     """Topic messages whose (partition, offset) appears in no raw row."""
-    held = raw.select(
+    held = within_topic(raw, topic).select(
         F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset")
-    ).distinct()
+    )
     return topic.join(held, ["partition", "offset"], "left_anti")
 
 
@@ -161,7 +180,9 @@ def raw_with_appends(spark: SparkSession, source_dir: str, feed: Feed, appended_
 
 
 def catch_up_root(spark: SparkSession, source_dir: str) -> str:
-    """A new folder for the rows one catch-up run appends."""
+    """Folder for the rows that catch-up runs append: lasting in a named store, else new for each run."""
+    if spark.conf.get(STORE_CONF, None):
+        return f"{store_dir(spark, source_dir)}/appended"
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{store_dir(spark, source_dir)}/appended/{stamp}"
 
@@ -170,8 +191,9 @@ def resume_ingest(spark: SparkSession, source_dir: str, feed: Feed, appended_roo
     """Catch a raw table up with its topic, appending only unseen messages.
 
     Appended rows go under ``appended_root``; pass the same folder on every run
-    so a rerun sees what earlier runs appended.  By default each call starts a
-    new folder, i.e. resumes from the raw table as the source folder holds it.
+    so a rerun sees what earlier runs appended.  By default it lies in the store
+    folder that the session names; without one each call starts a new folder, i.e.
+    resumes from the raw table as the source folder holds it.
     """
     use_utc(spark)
     root = appended_root or catch_up_root(spark, source_dir)
@@ -194,13 +216,19 @@ def live_preview_rows(envelopes: DataFrame, start: str = PREVIEW_START) -> DataF
 
 
 def start_live_preview(
-    spark: SparkSession, source_dir: str, fmt: str = "parquet", options=None, available_now: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    available_now: bool = False,
+    show: Callable[[str], None] = print,
 ) -> StreamingQuery:
-    """Print newly arriving order messages untruncated; nothing is stored.
+    """Print every newly arriving order message in full; nothing is stored.
 
     Against Kafka the stream starts at the latest offset.  Against envelope
     files it prints the messages from :data:`PREVIEW_START` on.  With
-    ``available_now`` it prints what is there and stops.
+    ``available_now`` it prints what is there and stops.  Rows reach the driver
+    one partition at a time.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -209,7 +237,12 @@ def start_live_preview(
         rows = decode_envelopes(stream, ORDERS).select(*ORDERS.payload_columns)
     else:
         rows = live_preview_rows(topic_stream(spark, source_dir, ORDERS, fmt, opts))
-    writer = rows.writeStream.format("console").option("truncate", False)
+
+    def show_all(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.toLocalIterator():
+            show(" | ".join("null" if value is None else str(value) for value in row))
+
+    writer = rows.writeStream.foreachBatch(show_all)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -296,11 +329,21 @@ def payload_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_table_as_messages(
-    spark: SparkSession, source_dir: str, columns: list[str] | None = None
+    spark: SparkSession,
+    source_dir: str,
+    columns: list[str] | None = None,
+    topic: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Publish the raw orders table's rows as producer-format messages to envelope files."""
-    raw = read_bronze(spark, source_dir, ORDERS)
-    messages = to_messages(raw, columns or ORDERS.payload_columns)
+    """Publish the raw orders table's rows as producer-format messages; returns the messages.
+
+    They go to the Kafka topic ``topic`` of the broker that ``options`` name, or to
+    envelope files in the store if there is none.
+    """
+    messages = to_messages(read_bronze(spark, source_dir, ORDERS), columns or ORDERS.payload_columns)
+    if topic:
+        publish(messages, topic, "kafka", options)
+        return messages
     store = TableStore(spark, store_dir(spark, source_dir))
     store.write("published_orders", messages)
     return store.read("published_orders")

@@ -188,3 +188,29 @@ def test_status_history_merge_equals_full_rebuild(spark):
     merged = history.order_status_history(spark, src)
     full = history.status_periods(spark.read.parquet(f"{src}/orders_bronze.parquet"))
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_merge_stamps_only_rows_whose_content_changed(spark, scratch_dir):
+    # Made-up raw rows per feed: "same" gets an earlier copy with equal content, "new" content or a new id a new stamp.
+    first, second = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
+    for feed in FEEDS.values():
+        texts = {feed.allowed_column: feed.allowed_values[0], "timestamp": "2026-05-01T10:00:00"}
+
+        def raw(rows, at):
+            full = [
+                tuple(
+                    key if n == feed.key else amount if n == feed.positive else texts.get(n, "x")
+                    for n in feed.payload_columns
+                ) + (0, offset, at)
+                for key, amount, offset in rows
+            ]
+            ddl = f"{feed.payload_ddl}, kafka_partition int, kafka_offset long, ingestion_timestamp timestamp"
+            return spark.createDataFrame(full, ddl)
+
+        one, two = (1.0, 2.0) if feed.name == "orders" else (1, 2)
+        merger = CleanTableMerger(TableStore(spark, f"{scratch_dir}/{feed.name}"), feed)
+        merger.initialize(raw([("same", one, 5), ("changed", one, 6), ("kept", one, 7)], first), first)
+        merger.merge(raw([("same", one, 1), ("changed", two, 2), ("new", one, 8)], second), second)
+        stamps = merger.clean().select(feed.key, F.unix_seconds("processed_timestamp")).collect()
+        early, late = int(first.timestamp()), int(second.timestamp())
+        assert dict(map(tuple, stamps)) == {"same": early, "kept": early, "changed": late, "new": late}

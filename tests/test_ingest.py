@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from shoplake.feeds import FEEDS, ORDERS
+from shoplake.plans.quality import offset_gaps
 from shoplake.sources import read_bronze, read_topic
 from shoplake.sources.topics import double_text, to_messages
 from shoplake.streaming import ingest
@@ -138,13 +139,28 @@ def test_decimal_text_is_exact(spark):
     assert [float(t[0]) for t in texts] == values
 
 
-def test_live_preview_runs_over_the_topic_and_stores_nothing(spark):
-    src = data_dir("sf0.001")
-    query = ingest.start_live_preview(spark, src, available_now=True)
-    query.awaitTermination()
-    read = sum(p["numInputRows"] for p in query.recentProgress)
-    assert read == read_topic(spark, src, ORDERS).count()
-    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+def test_live_preview_shows_every_message_in_full(spark):
+    src = data_dir("sf0.01")
+    shown = []
+    ingest.start_live_preview(spark, src, available_now=True, show=shown.append).awaitTermination()
+    rows = ingest.orders_live_preview(spark, src).collect()
+    assert len(rows) > 20
+    assert sorted(shown) == sorted(" | ".join("null" if v is None else str(v) for v in row) for row in rows)
+
+
+def test_catch_up_reads_only_recent_raw_rows(spark):
+    src = data_dir("sf0.01")
+    recent = ingest.within_topic(read_bronze(spark, src, ORDERS), read_topic(spark, src, ORDERS))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(kafka_offset" in plan.split("PushedFilters")[1]
+
+
+def test_gap_report_keeps_partitions_with_only_late_messages(spark):
+    # Made-up tables: all messages of partition 1 came after the last ingestion.
+    raw = spark.sql("SELECT 0 AS kafka_partition, 5L AS kafka_offset, timestamp'2026-05-01 10:00:00' AS ingestion_timestamp")
+    topic = spark.sql("SELECT p AS partition, 5L AS offset, t AS timestamp FROM VALUES (0, timestamp'2026-05-01 09:00:00'), (1, timestamp'2026-05-02 09:00:00') AS v(p, t)")
+    got = {r.partition: (r.topic_messages, r.missing, r.raw_rows) for r in offset_gaps(raw, topic, ORDERS).collect()}
+    assert got == {0: (1, 0, 1), 1: (0, 0, 0)}
 
 
 def test_decode_batch_text_matches_raw_values(spark):

@@ -52,3 +52,18 @@ def test_refresh_completes_healthy_feeds_when_one_fails(spark, scratch_dir):
         assert not store.exists("silver_inventory")
     finally:
         spark.conf.unset(STORE_CONF)
+
+
+def test_jobs_read_other_table_formats(spark, scratch_dir):
+    from shoplake.plans import marts
+    from shoplake.sources.tables import FORMAT_CONF, read_table
+    from tests.conftest import data_dir
+
+    src = data_dir("sf0.001")
+    read_table(spark, src, "orders_bronze").write.orc(f"{scratch_dir}/orders_bronze")
+    want = sorted(marts.dim_products(spark, src).collect())
+    spark.conf.set(FORMAT_CONF, "orc")
+    try:
+        assert sorted(marts.dim_products(spark, scratch_dir).collect()) == want
+    finally:
+        spark.conf.unset(FORMAT_CONF)
