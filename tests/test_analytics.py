@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,11 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.feeds import ORDERS, SESSIONS
+from shoplake.feeds import FEEDS, ORDERS, SESSIONS
 from shoplake.operators.graph import pagerank
 from shoplake.operators.ranking import global_position
 from shoplake.plans import browsing, estimates, history, incremental, inventory, marts, revenue, silver
+from shoplake.plans.incremental import CleanTableMerger
 from shoplake.plans.staging import staged
+from shoplake.sources import TableStore
 from tests.conftest import data_dir
 
 
