@@ -144,7 +144,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     text without words that has no exact copy.
     """
     shared_dir(docs.sparkSession)
-    key = F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.col("doc_id").cast("string")))
+    key = F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
     signed = with_bands(docs.select("doc_id", key.alias("key"), "text")).checkpoint()
     copies = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.min("bands").alias("bands"))
     banded = copies.select("first", F.explode("bands").alias("band"))
@@ -185,6 +185,13 @@ def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate class: the one with the least id."""
-    classes = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(classes, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate class: the one with the least id.
+
+    Of rows that repeat an id one stays.  Rows without an id have no place in a class and stay.
+    """
+    classes = near_duplicate_classes(docs)
+    others = classes.where("doc_id != class_id").select("doc_id")
+    repeated = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    kept = docs.join(others, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return once.union(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))

@@ -194,6 +194,24 @@ def test_pages_without_article_lose_what_their_host_repeats(spark):
     assert got == {i: f"page {i} is about subject {i}" for i in range(3)} | {None: ""}
 
 
+def test_repeated_passages_stay_in_articles_but_repeated_articles_go():
+    # Made-up pages: the same teaser beside every story, one story that quotes another, and a copied page.
+    teaser = "<article>subscribe today and read all that our writers have to tell</article>"
+    quote = "these ten words are what both of the stories quote"
+    stories = [f"<article><p>story {i} tells what {i} did<p>{quote}<p>and then {i} went home at {i} o'clock to sleep {i} hours</article>" for i in range(3)]
+    pages = [page_text.page_blocks(teaser + story) for story in [*stories, stories[0]]]
+    texts = page_text.unique_text(pages)
+    assert texts == [f"story {i} tells what {i} did\n{quote}\nand then {i} went home at {i} o'clock to sleep {i} hours" for i in (0, 1, 2, 0)]
+    assert page_text.unique_text([page_text.page_blocks(teaser + "<p>a"), page_text.page_blocks(teaser + "<p>b")]) == [teaser[9:-10]] * 2
+
+
+def test_one_row_of_a_repeated_id_stays(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "a b"), (3, None), (None, None), (None, "c")], "doc_id long, text string")
+    kept = sorted(near_duplicates.drop_near_duplicates(docs).collect(), key=str)
+    assert kept == sorted([(1, "a b"), (3, None), (None, None), (None, "c")], key=lambda r: str(spark.createDataFrame([r], docs.schema).first()))
+    assert near_duplicates.near_duplicate_classes(docs).count() == 6
+
+
 def test_near_duplicate_classes_match_brute_force(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(500)]
