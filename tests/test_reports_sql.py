@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplake.plans import browsing, building_blocks, estimates, history, inventory, quality, revenue
+from shoplake.plans import baskets, browsing, building_blocks, estimates, history, inventory, profiles, quality, revenue
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -44,6 +44,9 @@ from tests.oracle import assert_matches_sql
         (revenue.top_spenders, revenue.TOP_SPENDERS_SQL),
         (revenue.user_rfm_scores, revenue.USER_RFM_SCORES_SQL),
         (inventory.daily_stock_balance, inventory.DAILY_STOCK_BALANCE_SQL),
+        (inventory.warehouse_stock_turnover, inventory.WAREHOUSE_STOCK_TURNOVER_SQL),
+        (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+        (profiles.profile_raw_tables, profiles.PROFILE_RAW_TABLES_SQL),
         (inventory.stockout_alerts, inventory.STOCKOUT_ALERTS_SQL),
         (inventory.inventory_order_reconciliation, inventory.INVENTORY_ORDER_RECONCILIATION_SQL),
         (browsing.page_funnel_daily, browsing.PAGE_FUNNEL_DAILY_SQL),
