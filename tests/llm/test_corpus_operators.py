@@ -146,21 +146,32 @@ def test_scores_prefer_text_like_the_others(spark):
 
 
 def test_scores_equal_plain_counts(spark):
-    texts = ["abcab", "abd", "bca", "zab"]
+    texts = ["a b c a b", "a b, d", "b c  a", "Z a b", "中文 a", "中 b c a b"]
+    words = [["a", "b", "c", "a", "b"], ["a", "b", ",", "d"], ["b", "c", "a"], ["z", "a", "b"], ["中", "文", "a"], ["中", "b", "c", "a", "b"]]
     docs = made_up_documents(spark, texts)
     parts = {r.doc_id: r.part for r in docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(8)).alias("part")).collect()}
     for row in ngram_scores.score_documents(docs).collect():
-        others = [t for i, t in enumerate(texts) if parts[i] != parts[row.doc_id]]
-        count = lambda gram: sum(t[i : i + len(gram)] == gram for t in others for i in range(len(t)))
+        own, others = words[row.doc_id], [w for i, w in enumerate(words) if parts[i] != parts[row.doc_id]]
+        count = lambda gram: sum(w[i : i + len(gram)] == gram for w in others for i in range(len(w)))
         everything, total = sum(map(len, others)), 0.0
-        for i in range(len(texts[row.doc_id])):
-            worth = 0.5 / everything * 0.4**3
-            for n in range(1, min(4, i + 1) + 1):
-                gram = texts[row.doc_id][i + 1 - n : i + 1]
+        for i in range(len(own)):
+            worth = 0.5 / everything * 0.4**2
+            for n in range(1, min(3, i + 1) + 1):
+                gram = own[i + 1 - n : i + 1]
                 if count(gram):
-                    worth = 0.4 ** (4 - n) * count(gram) / (count(gram[:-1]) if n > 1 else everything)
+                    worth = 0.4 ** (3 - n) * count(gram) / (count(gram[:-1]) if n > 1 else everything)
             total += np.log(worth)
-        assert row.score == pytest.approx(total / len(texts[row.doc_id]))
+        assert row.score == pytest.approx(total / len(own))
+        assert row.n_chars == len(texts[row.doc_id])
+
+
+def test_scores_tell_prose_from_its_words_in_another_order(spark):
+    rng = random.Random(7)
+    names = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("an", "el", "io")]
+    prose = [" ".join(f"the old {rng.choice(names)} went home with a {rng.choice(names)}" for _ in range(8)) for _ in range(60)]
+    mixed_up = [" ".join(rng.sample(text.split(), len(text.split()))) for text in prose[:5]]
+    scores = {r.doc_id: r.score for r in ngram_scores.score_documents(made_up_documents(spark, prose + mixed_up)).collect()}
+    assert all(scores[60 + i] < scores[i] - 1 for i in range(5))
 
 
 def test_page_text_is_the_article():
