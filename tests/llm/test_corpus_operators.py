@@ -186,6 +186,25 @@ def test_page_text_is_the_article():
     assert page_text.page_blocks("") == []
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><p>One<p>Two",
+        "<head><title>T</title><p>One<p>Two",
+        "<head><title>T</title>One<p>Two",
+        '<p class="ad">Buy<p>One<p>Two',
+        '<p class="ad">Buy<div>One</div>Two',
+        '<ul><li class="menu">Buy<ul><li>now</ul><li>One<li>Two</ul>',
+        '<div><p class="ad">Buy</div>One<p>Two',
+        '<div><div class="ad">Buy<table><tr><td>now</div></table></div>One</div><p>Two',
+        '<section><span class="ad">Buy <b>now</b></span><p>One</section><p>Two',
+        '<table><tr><td class="ad">Buy<td>One<tr><td>Two</table>',
+    ],
+)
+def test_furniture_ends_where_its_end_tag_is_left_out(html):
+    assert [text for _, furniture, text in page_text.page_blocks(html) if not furniture] == ["One", "Two"]
+
+
 def test_repeated_stretches_match_brute_force():
     rng = random.Random(4)
     pages = [rng.choices("ab", k=rng.randint(0, 25)) for _ in range(8)]
