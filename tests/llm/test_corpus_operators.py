@@ -316,6 +316,13 @@ def test_languages_are_learned_and_held_out(spark):
     assert {got[i] for i in (100, 101, 102)} == {("und", 0.0)}
 
 
+def test_texts_stay_if_no_document_is_labelled(spark):
+    docs = made_up_documents(spark, ODD_TEXTS).withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7, 8]
+
+
 def test_phrases_match_a_plain_parse():
     samples = (("x", "abracadabra"), ("y", "banana bandana"))
     parser = language_id.CrossParser(samples)
