@@ -184,9 +184,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language; those without text or letters go."""
+    """The documents whose text is in some language; those without text or letters go.
+
+    A document without a label gets the language that its text is identified as.
+    """
     samples = language_samples(docs, F.col("doc_id"))
     if not samples:  # nothing tells languages apart, but letters are still some language's
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     found = identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), samples)
-    return found.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    lang = F.coalesce("doc.lang", "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != UNKNOWN).select(*(lang if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns))

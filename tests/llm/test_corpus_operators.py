@@ -323,6 +323,12 @@ def test_texts_stay_if_no_document_is_labelled(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7, 8]
 
 
+def test_documents_without_a_label_get_their_language(spark):
+    rows = [(1, "lorem ipsum dolor", "xx"), (2, "foo bar bazzle", "yy"), (3, "ipsum dolor", None), (4, "bar bazzle", None), (5, "lorem", "yy"), (6, "1", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in language_id.keep_identified(docs).collect()} == {1: "xx", 2: "yy", 3: "xx", 4: "yy", 5: "yy"}
+
+
 def test_phrases_match_a_plain_parse():
     samples = (("x", "abracadabra"), ("y", "banana bandana"))
     parser = language_id.CrossParser(samples)
