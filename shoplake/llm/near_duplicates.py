@@ -4,7 +4,9 @@ A document is its set of word shingles, each weighted by the logarithm of how of
 it occurs.  Every shingle arrives at random places of the signature at the times of
 a Poisson process whose rate is its weight, and each place keeps the first to
 arrive; a shingle stops once all places have earlier arrivals.  Two signatures agree
-at a place with the probability Jaccard similarity of their documents.
+at a place with the probability Jaccard similarity of their documents.  A document that
+repeats shingles has a second signature with equal weights, which agrees with the plain
+Jaccard similarity that links are made of.
 
 Documents whose signatures agree in a band of places form families.  Within a
 family, similarity is verified on the shingles themselves.  Exact copies are one
@@ -75,15 +77,21 @@ def signature(elements: np.ndarray, weights: np.ndarray, places: int) -> np.ndar
 
 
 def bands(text: str) -> list[int]:
-    """One number per band of the text's signature; none for a text without words."""
+    """One number per band of the text's signatures; none for a text without words.
+
+    Without repeated shingles both signatures are the same.
+    """
     elements, counts = shingles(text)
     if not len(elements):
         return []
-    places = signature(elements, 1 + np.log2(counts), BANDS * BAND_PLACES).reshape(BANDS, BAND_PLACES)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for column in places.T:
-        key = mixed(key + STEP) + column
-    return key.view(np.int64).tolist()
+    weights = [np.ones(len(elements))]
+    if counts.max() > 1:
+        weights.append(1 + np.log2(counts))
+    places = np.stack([signature(elements, own, BANDS * BAND_PLACES).reshape(BANDS, BAND_PLACES) for own in weights])
+    key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(weights), 1))
+    for i in range(BAND_PLACES):
+        key = mixed(key + STEP) + places[:, :, i]
+    return np.unique(key.view(np.int64)).tolist()
 
 
 def with_bands(texts: DataFrame) -> DataFrame:

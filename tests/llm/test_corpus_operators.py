@@ -265,6 +265,16 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert got == dict(enumerate(part))
 
 
+def test_texts_that_repeat_lines_share_a_band_with_their_like():
+    rng = random.Random(10)
+    for _ in range(12):
+        line, rest = ([f"w{rng.randrange(10**6)}" for _ in range(100)] for _ in range(2))
+        once, often = " ".join(line + rest), " ".join(line * 300 + rest[:70] + ["new"] + rest[71:])
+        a, b = (set(near_duplicates.shingles(text)[0].tolist()) for text in (once, often))
+        assert len(a & b) >= 0.8 * len(a | b)
+        assert set(near_duplicates.bands(once)) & set(near_duplicates.bands(often))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
