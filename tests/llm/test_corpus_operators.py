@@ -224,6 +224,16 @@ def test_pages_without_article_lose_what_their_host_repeats(spark):
     assert got == {i: f"page {i} is about subject {i}" for i in range(3)} | {None: ""}
 
 
+def test_texts_do_not_depend_on_the_parts_of_a_host(spark, monkeypatch):
+    few = "<p>this offer ends on sunday so order your copy today</p>"
+    rows = [(i, "http://h.example/", f"{few * (i % 10 == 0)}<p>page {i} is about subject {i}</p>") for i in range(30)]
+    rows += [(30 + i, "http://h.example/", "<p>a page that has several copies but is no other page's</p>") for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    monkeypatch.setattr(page_text, "HOST_PAGES", 2)
+    got = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+    assert got == {i: f"page {i} is about subject {i}" for i in range(30)} | {30 + i: rows[30][2][3:-4] for i in range(4)}
+
+
 def test_repeated_passages_stay_in_articles_but_repeated_articles_go():
     # Made-up pages: the same teaser beside every story, one story that quotes another, and a copied page.
     teaser = "<article>subscribe today and read all that our writers have to tell</article>"
