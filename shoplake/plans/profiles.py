@@ -29,12 +29,16 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: missing, distinct, most frequent and extreme values.
 
     Equal values are counted where they are read, and all figures come from the
-    distinct values and their counts.  A table without rows has no profile.
+    distinct values and their counts.  Every column also has a null that counts for
+    nothing, so that a table without rows has a profile too.
     """
+    blank = table.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+    none = blank.select(F.explode(F.array(*map(_cell, blank.schema.fields))).alias("cell")).select("cell.*", F.lit(0).cast("long").alias("n"))
     values = (
         table.select(F.explode(F.array(*map(_cell, table.schema.fields))).alias("cell"))
         .groupBy("cell.column", "cell.kind", "cell.value")
         .agg(F.count(F.lit(1)).alias("n"))
+        .unionByName(none)
     )
 
     def only(kind: str, figure: Column) -> Column:

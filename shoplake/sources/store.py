@@ -4,18 +4,33 @@ A table is a folder of Parquet versions.  Writing a table never touches the
 version readers currently use: the rows go to a new version folder, and only
 after Spark has committed them does a small marker file make the version
 current.  A failed or interrupted write therefore leaves the previous version
-readable, and readers always see one complete version.  Old versions are kept;
-nothing here deletes data.  One writer per table is assumed.
+readable, and readers always see one complete version.  One writer per table is
+assumed.
+
+Superseded versions can be removed by age.  A store removes only versions that it wrote
+itself; those of earlier runs are reported, for the owner of the folder to remove.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
+VERSION_TIME = "v%Y%m%dT%H%M%S%f"
+
+
+@dataclass(frozen=True)
+class Version:
+    """A committed version of a table and when the next one replaced it (None if it is current)."""
+
+    name: str
+    created_at: dt.datetime
+    superseded_at: dt.datetime | None
 
 
 class TableStore:
@@ -24,6 +39,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     # File-system access goes through Hadoop's FileSystem so every URI scheme works.
     def filesystem(self, path: str):
@@ -57,29 +73,73 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def write(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
-        """Write ``df`` as the new current version of ``name`` and return its folder."""
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{version}"
-        df.write.format(fmt).mode("errorifexists").save(path)
+    def _new_version(self, name: str, created_at: dt.datetime | None = None) -> str:
+        stamp = (created_at or dt.datetime.now(dt.timezone.utc)).strftime(VERSION_TIME)
+        path = f"{self.table_dir(name)}/{stamp}-{uuid.uuid4().hex[:8]}"
+        self._written.add(path)
+        return path
+
+    def _commit(self, path: str) -> str:
         fs, p = self.filesystem(f"{path}/{COMMIT_MARKER}")
         fs.create(p, False).close()
         return path
 
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        fmt: str = "parquet",
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+        created_at: dt.datetime | None = None,
+    ) -> str:
+        """Write ``df`` as the new current version of ``name`` and return its folder.
+
+        ``check`` gets the new version read back before it becomes current, and keeps
+        the old one current by raising an error.  ``created_at`` dates the version.
+        """
+        path = self._new_version(name, created_at)
+        df.write.format(fmt).partitionBy(*partition_by).mode("errorifexists").save(path)
+        if check is not None:
+            check(self.spark.read.format(fmt).load(path))
+        return self._commit(path)
+
     def write_snapshot(self, name: str, parts: dict[str, DataFrame], fmt: str = "parquet") -> str:
         """Write several related tables as one new version of ``name``, committed together.
 
         Readers see either all parts of the new version or all parts of the
         previous one, so state spread over several tables never mixes versions.
         """
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        path = f"{self.table_dir(name)}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        path = self._new_version(name)
         for part, df in parts.items():
             df.write.format(fmt).mode("errorifexists").save(f"{path}/{part}")
-        fs, p = self.filesystem(f"{path}/{COMMIT_MARKER}")
-        fs.create(p, False).close()
-        return path
+        return self._commit(path)
+
+    def history(self, name: str) -> list[Version]:
+        """The committed versions of a table in time order, each with the time at which the next replaced it."""
+        names = self.versions(name)
+        times = [dt.datetime.strptime(v.rsplit("-", 1)[0], VERSION_TIME).replace(tzinfo=dt.timezone.utc) for v in names]
+        return [Version(*v) for v in zip(names, times, [*times[1:], None])]
+
+    def expire(self, name: str, before: dt.datetime) -> tuple[list[str], list[str]]:
+        """Remove the versions superseded before ``before``; the names of those removed and of those left.
+
+        The current version always stays.  Versions that another store object wrote are
+        left as well.  A version loses its marker first, so readers never find half of one.
+        """
+        removed, left = [], []
+        for version in self.history(name):
+            if version.superseded_at is None or version.superseded_at >= before:
+                continue
+            path = f"{self.table_dir(name)}/{version.name}"
+            if path not in self._written:
+                left.append(version.name)
+                continue
+            fs, p = self.filesystem(path)
+            fs.delete(p.suffix("/" + COMMIT_MARKER), False)
+            fs.delete(p, True)
+            removed.append(version.name)
+        return removed, left
 
     def read_part(self, name: str, part: str, fmt: str = "parquet") -> DataFrame:
         """One part of the current snapshot of ``name``."""

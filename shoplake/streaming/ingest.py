@@ -9,7 +9,8 @@ resumes where the last run stopped and no message is lost or repeated.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,26 +109,68 @@ def resume_positions(raw: DataFrame) -> DataFrame:
     )
 
 
-def kafka_starting_offsets(raw: DataFrame, topic: str) -> str:
-    """Kafka ``startingOffsets`` JSON that resumes each partition after the raw table's last offset.
+def topic_positions(raw: DataFrame, topic: DataFrame) -> DataFrame:
+    """Where to resume each partition of a topic, and how many messages wait there.
 
-    One row per partition reaches the driver, so its size is bounded by the
-    topic's partition count.  The map names the partitions the raw table
-    holds; a partition it has never seen must be added with -2 (earliest).
-    An empty raw table starts from the earliest offsets.
+    Partitions that the raw table has never held start at the first message that the
+    topic has.  ``may_have_lost`` marks those whose next message the topic no longer holds.
     """
-    import json
+    first = topic.groupBy("partition").agg(F.min("offset").alias("first_offset"))
+    held = resume_positions(raw).withColumnRenamed("partition", "_held")
+    start = F.greatest("first_offset", "next_offset")  # of those that are not null
+    positions = first.join(held, F.col("partition") == F.col("_held"), "left").select(
+        "partition",
+        "first_offset",
+        (F.col("next_offset") - 1).alias("ingested_offset"),
+        start.alias("start_offset"),
+        F.coalesce(F.col("next_offset") < F.col("first_offset"), F.lit(False)).alias("may_have_lost"),
+    )
+    messages = topic.groupBy("partition", "offset").count().join(positions, "partition")  # a message once, copies or not
+    return messages.groupBy(*positions.columns).agg(F.count_if(F.col("offset") >= F.col("start_offset")).alias("pending")).select(
+        "partition", "first_offset", "ingested_offset", "start_offset", "pending", "may_have_lost"
+    )
+
+
+def topic_resume_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where a restarted ingest must begin in every partition of the three topics."""
+    frames = [
+        topic_positions(read_bronze(spark, source_dir, f), read_topic(spark, source_dir, f)).select(F.lit(f.name).alias("feed"), "*")
+        for f in FEEDS.values()
+    ]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+#: What the Kafka connector takes for a partition's earliest message.
+EARLIEST = -2
+
+
+def kafka_starting_offsets(raw: DataFrame, topic: str, partitions: Iterable[int] = ()) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes each partition after the raw table's last offset.
 
-    positions = {str(r["partition"]): int(r["next_offset"]) for r in resume_positions(raw).collect()}
+    ``partitions`` are those that the topic has; the connector wants them all named.
+    One that the raw table has never held starts at its earliest message.  One row per
+    partition reaches the driver.  Without any partition the topic is read from its begin.
+    """
+    positions = dict.fromkeys(map(str, partitions), EARLIEST)
+    positions |= {str(r["partition"]): int(r["next_offset"]) for r in resume_positions(raw).collect()}
     return json.dumps({topic: positions}) if positions else "earliest"
 
 
 def resume_kafka_ingest(
-    spark: SparkSession, raw: DataFrame, feed: Feed, table_path: str, checkpoint: str, options: dict[str, str]
+    spark: SparkSession,
+    raw: DataFrame,
+    feed: Feed,
+    table_path: str,
+    checkpoint: str,
+    options: dict[str, str],
+    partitions: Iterable[int] = (),
 ) -> StreamingQuery:
-    """Catch a raw table up from Kafka, starting each partition after its last ingested offset."""
+    """Catch a raw table up from Kafka, starting each partition after its last ingested offset.
+
+    ``partitions`` are all that the topic has now, those added since the last run included.
+    """
     opts = dict(options)
-    opts["startingOffsets"] = kafka_starting_offsets(raw, feed.topic)
+    opts["startingOffsets"] = kafka_starting_offsets(raw, feed.topic, partitions)
     stream = topic_stream(spark, "", feed, "kafka", opts)
     return start_bronze_ingest(stream, feed, table_path, checkpoint)
 
@@ -347,3 +390,16 @@ def publish_table_as_messages(
     store = TableStore(spark, store_dir(spark, source_dir))
     store.write("published_orders", messages)
     return store.read("published_orders")
+
+
+# Expected-result SQL (DuckDB): one SELECT per feed over its topic and raw table.
+TOPIC_RESUME_POSITIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS feed, partition, first_offset, ingested_offset, start_offset, "
+    f"(SELECT count(DISTINCT t.offset) FROM {f.topic_table} t WHERE t.partition = p.partition AND t.offset >= start_offset) AS pending, "
+    "coalesce(ingested_offset + 1 < first_offset, false) AS may_have_lost "
+    "FROM (SELECT *, greatest(first_offset, coalesce(ingested_offset + 1, first_offset)) AS start_offset "
+    f'FROM (SELECT partition, min("offset") AS first_offset FROM {f.topic_table} GROUP BY partition) a '
+    f"LEFT JOIN (SELECT kafka_partition, max(kafka_offset) AS ingested_offset FROM {f.bronze_table} GROUP BY 1) b "
+    "ON a.partition = b.kafka_partition) p"
+    for f in FEEDS.values()
+)

@@ -8,8 +8,12 @@ after a failure changes nothing; the checkpoint records consumed offsets and
 operator state, so a restart resumes without double counting.
 
 No group holds a set of its messages or users: distinct orders and users are
-groups of their own, which the report over the sink table counts.  Event-time
-windows carry a watermark, so state older than the lateness allowance is dropped.
+groups of their own, which the report over the sink table counts.
+
+Lateness is measured by arrival, not by event time: producers' clocks run ahead at
+times, and a message dated in the future must not make later ones count as late.  So
+watermarks follow the arrival time, groups carry the day on which their messages
+arrived, and state older than the lateness allowance is dropped.
 """
 
 from __future__ import annotations
@@ -31,8 +35,10 @@ from shoplake.sources.topics import topic_stream
 from shoplake.streaming.ingest import decode_envelopes
 
 LATENESS = "21 days"
+#: How long a continuously merged table keeps the versions it replaced.
+KEEP_VERSIONS = dt.timedelta(hours=1)
 #: Change this with the rules of any live query: old state and results don't fit new rules.
-RULES_VERSION = "rules-2"
+RULES_VERSION = "rules-3"
 
 
 def decoded_stream(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "parquet", options=None) -> DataFrame:
@@ -82,21 +88,23 @@ def run_upsert_stream(
     return latest.select(*keys, "_latest.*").select(*aggregated.columns)
 
 
-def _window_columns(window: Column) -> list[Column]:
-    return [window.start.alias("window_start"), window.end.alias("window_end")]
+def without_repeats(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The first of all messages that are equal in ``identity`` and arrive within the lateness allowance."""
+    return stream.withWatermark("arrival_time", LATENESS).dropDuplicatesWithinWatermark(list(identity))
+
+
+def _arrival_day() -> Column:
+    return F.window("arrival_time", "1 day").alias("arrived")
 
 
 def order_windows(stream: DataFrame) -> DataFrame:
-    """Per order, product and hourly event-time window: its different messages and their amount."""
-    messages = (
-        qualified(stream, ORDERS)
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates(["order_id", "status", "timestamp", "event_time"])
-    )
-    agg = messages.groupBy(F.window("event_time", "1 hour").alias("w"), "product_id", "order_id").agg(
+    """Per order, product, hourly event-time window and day of arrival: its different messages and their amount."""
+    messages = without_repeats(qualified(stream, ORDERS), ["order_id", "status", "timestamp"])
+    agg = messages.groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "product_id", "order_id", _arrival_day()).agg(
         F.count(F.lit(1)).alias("events"), money_sum("amount").alias("amount")
     )
-    return agg.select(*_window_columns(F.col("w")), "product_id", "order_id", "events", "amount")
+    end = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end")
+    return agg.select("window_start", end, "product_id", "order_id", "arrived", "events", "amount")
 
 
 def stream_product_order_windows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,25 +112,23 @@ def stream_product_order_windows(spark: SparkSession, source_dir: str) -> DataFr
     use_utc(spark)
     windows = order_windows(decoded_stream(spark, source_dir, ORDERS))
     keys = ["window_start", "window_end", "product_id"]
-    orders = run_upsert_stream(spark, source_dir, "order_windows", windows, [*keys, "order_id"])
+    orders = run_upsert_stream(spark, source_dir, "order_windows", windows, [*keys, "order_id", "arrived"])
     return orders.groupBy(*keys).agg(
         F.sum("events").alias("events"),
-        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("order_id").alias("orders"),
         F.sum("amount").cast("double").alias("amount_sum"),
     )
 
 
 def user_views(stream: DataFrame) -> DataFrame:
-    """Different views per user and device in ten-minute windows sliding every five minutes."""
-    views = (
-        qualified(stream, SESSIONS)
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates(["session_id", "duration_seconds", "timestamp", "event_time"])
-    )
-    agg = views.groupBy(F.window("event_time", "10 minutes", "5 minutes").alias("w"), "device", "user_id").agg(
-        F.count(F.lit(1)).alias("views")
-    )
-    return agg.select(*_window_columns(F.col("w")), "device", "user_id", "views")
+    """Different views per user, device and day of arrival in ten-minute windows sliding every five minutes."""
+    views = without_repeats(qualified(stream, SESSIONS), ["session_id", "duration_seconds", "timestamp"])
+    # Each view is in two windows.  Spark takes one window() per operator, and the day of arrival needs it.
+    start = F.window("event_time", "5 minutes").start
+    placed = views.withColumn("window_start", F.explode(F.array(start, start - F.expr("INTERVAL 5 MINUTES"))))
+    agg = placed.groupBy("window_start", "device", "user_id", _arrival_day()).agg(F.count(F.lit(1)).alias("views"))
+    end = (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end")
+    return agg.select("window_start", end, "device", "user_id", "arrived", "views")
 
 
 def stream_device_sliding_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,8 +136,8 @@ def stream_device_sliding_views(spark: SparkSession, source_dir: str) -> DataFra
     use_utc(spark)
     windows = user_views(decoded_stream(spark, source_dir, SESSIONS))
     keys = ["window_start", "window_end", "device"]
-    users = run_upsert_stream(spark, source_dir, "user_views", windows, [*keys, "user_id"])
-    return users.groupBy(*keys).agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("users"))
+    users = run_upsert_stream(spark, source_dir, "user_views", windows, [*keys, "user_id", "arrived"])
+    return users.groupBy(*keys).agg(F.sum("views").alias("views"), F.count_distinct("user_id").alias("users"))
 
 
 def stock_levels(stream: DataFrame, signs: dict[str, int] = STOCK_SIGNS) -> DataFrame:
@@ -220,7 +226,8 @@ def stream_silver(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "
     table through the per-id survivor table, so the clean table always equals a
     full rebuild over every message seen so far (dedup before validation,
     least position wins).  A replayed micro-batch merges rows already merged
-    and changes nothing.
+    and changes nothing.  Versions replaced more than :data:`KEEP_VERSIONS` ago go, so
+    that storage stays level while readers of a recent one can finish.
     """
     from shoplake.plans.incremental import CleanTableMerger
     from shoplake.streaming.ingest import to_bronze
@@ -236,6 +243,7 @@ def stream_silver(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "
             merger.initialize(batch.limit(0), run_time)
         merger.merge_rows(batch, run_time)
         batch.unpersist()
+        store.expire(merger.name, run_time - KEEP_VERSIONS)
 
     query = (
         to_bronze(topic_stream(spark, source_dir, feed, fmt, options), feed)
@@ -253,20 +261,32 @@ def stream_silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_silver(spark, source_dir, ORDERS)
 
 
-def order_views(orders: DataFrame, views: DataFrame, before: str = "30 minutes") -> DataFrame:
-    """Every live order with each view of the same user in the time ``before`` it.
+def order_views(orders: DataFrame, views: DataFrame, before: int = 1800) -> DataFrame:
+    """Every live order with each view of the same user in the ``before`` seconds up to it.
 
-    Both sides wait in state until the watermark passes them, so it doesn't matter
-    which of the two arrives first.
+    Time is cut into slots of that length; an order looks into its own slot and the one
+    before.  User and slot are the join key, so the messages of a very active user
+    spread over many tasks.  Both sides wait in state for messages that arrive up to
+    the lateness allowance later, so it doesn't matter which of the two comes first.
     """
+    slot = F.floor(F.unix_seconds("event_time") / before)
     ordered = qualified(orders, ORDERS).select(
-        "order_id", "user_id", F.col("event_time").alias("order_timestamp")
-    ).withWatermark("order_timestamp", LATENESS)
+        "order_id", "user_id", F.col("event_time").alias("order_timestamp"), F.col("arrival_time").alias("ordered_at"),
+        F.explode(F.array(slot, slot - 1)).alias("slot"),
+    ).withWatermark("ordered_at", LATENESS)
     viewed = qualified(views, SESSIONS).select(
-        F.col("user_id").alias("viewer"), F.col("event_time").alias("view_timestamp"), "session_id", "page_viewed", "device"
-    ).withWatermark("view_timestamp", LATENESS)
-    in_time = F.col("view_timestamp").between(F.col("order_timestamp") - F.expr(f"INTERVAL {before}"), F.col("order_timestamp"))
-    return ordered.join(viewed, (F.col("user_id") == F.col("viewer")) & in_time).drop("viewer")
+        F.col("user_id").alias("viewer"), F.col("event_time").alias("view_timestamp"), "session_id", "page_viewed", "device",
+        F.col("arrival_time").alias("viewed_at"), slot.alias("view_slot"),
+    ).withWatermark("viewed_at", LATENESS)
+    span = F.unix_micros("order_timestamp") - F.unix_micros("view_timestamp")
+    allowance = F.expr(f"INTERVAL {LATENESS}")
+    matches = (
+        (F.col("user_id") == F.col("viewer"))
+        & (F.col("slot") == F.col("view_slot"))
+        & span.between(0, before * 1_000_000)
+        & F.col("viewed_at").between(F.col("ordered_at") - allowance, F.col("ordered_at") + allowance)
+    )
+    return ordered.join(viewed, matches).drop("viewer", "slot", "view_slot", "ordered_at", "viewed_at")
 
 
 def latest_views(matches: DataFrame) -> DataFrame:

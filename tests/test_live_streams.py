@@ -141,3 +141,26 @@ def test_live_windows_resume_without_double_counting(spark):
     first = live.stream_product_order_windows(spark, src).collect()
     again = live.stream_product_order_windows(spark, src).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again)) and len(first) > 0
+
+
+def test_a_message_dated_ahead_does_not_make_later_ones_late(spark, scratch_dir):
+    # Made-up messages: the first run has an order and a view dated a year ahead, by a wrong clock.
+    order = {"order_id": "o", "user_id": "u", "product_id": "p", "amount": 1.0, "status": "placed", "timestamp": "2026-05-01T10:00:00"}
+    view = {"session_id": "s", "user_id": "u", "page_viewed": "home", "duration_seconds": 5, "device": "mobile", "timestamp": "2026-05-01T09:50:00"}
+    ahead = {"timestamp": "2027-05-01T10:00:00"}
+    runs = [(order | ahead | {"order_id": "a"}, view | ahead | {"session_id": "a"}), (order, view), (order | {"order_id": "b"}, view | {"session_id": "b"})]
+    for i, (o, v) in enumerate(runs):
+        _envelopes(spark, f"{scratch_dir}/orders_topic.parquet", (i, f"2026-05-01T1{i}:00:01", o))
+        _envelopes(spark, f"{scratch_dir}/sessions_topic.parquet", (i, f"2026-05-01T1{i}:00:01", v))
+        windows = live.stream_product_order_windows(spark, scratch_dir).collect()
+        views = live.stream_device_sliding_views(spark, scratch_dir).collect()
+        joined = live.stream_order_session_join(spark, scratch_dir).collect()
+    assert sum(r.orders for r in windows) == 3 and sum(r.views for r in views) == 6
+    assert sorted((r.order_id, r.session_id) for r in joined) == [("a", "a"), ("b", "s"), ("o", "s")]
+
+
+def test_join_key_has_a_time_slot(spark):
+    src = data_dir("sf0.001")
+    joined = live.order_views(live.decoded_stream(spark, src, ORDERS), live.decoded_stream(spark, src, SESSIONS))
+    plan = joined._jdf.queryExecution().analyzed().toString()
+    assert "slot" in plan and joined.isStreaming
