@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -29,6 +30,8 @@ from shoplake.llm.vocabulary import encoding
 from shoplake.session import shared_dir
 from shoplake.sources.tables import read_table
 
+#: Texts are aligned in slices of about so many bytes.
+SLICE = 1 << 20
 #: Up to so many linked id pairs are broadcast (about 50 MB); more are joined by a shuffle.
 BROADCAST_PAIRS = 1 << 20
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<a:int,b:int,times:int>>"
@@ -79,14 +82,14 @@ def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, first: np.ndarray, last:
             near, far = far, 2 * far
         split = cut >= 0
         found.append(cut[split])
-        first, last = np.append(first[split], cut[split] + 1), np.append(cut[split], last[split])
+        first, last = np.stack([first[split], cut[split] + 1], axis=1).ravel(), np.stack([cut[split], last[split]], axis=1).ravel()
     return np.sort(np.concatenate(found))
 
 
 def _ends(ids: list[list[int]], tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All ids in a row, and the byte offset at which each ends."""
-    flat = np.fromiter((i for text in ids for i in text), np.int64)
-    return flat, np.cumsum(np.fromiter(map(len, tokens), np.int64)[flat])
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
+    return flat, np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens))[flat])
 
 
 def align_texts(texts: list[str], byte_vocabulary: str, piece_vocabulary: str) -> list[tuple[int, int, int, str, list[tuple[int, int, int]]]]:
@@ -114,10 +117,10 @@ def align_texts(texts: list[str], byte_vocabulary: str, piece_vocabulary: str) -
     a_code[a_cuts] += size
     b_code[b_cuts] += 2 * size
     b_code[b_last] += size
-    group_of_a, group_of_b = np.searchsorted(a_cuts, np.arange(len(a))), np.searchsorted(b_cuts, np.arange(len(b)))
+    a_sizes, b_sizes = np.diff(a_cuts, prepend=-1), np.diff(b_cuts, prepend=-1)
     codes = np.empty(len(a) + len(b), np.int64)
-    codes[np.arange(len(a)) + np.append(0, b_cuts + 1)[group_of_a]] = a_code
-    codes[np.arange(len(b)) + a_cuts[group_of_b] + 1] = b_code
+    codes[np.arange(len(a)) + np.repeat(b_cuts + 1 - b_sizes, a_sizes)] = a_code
+    codes[np.arange(len(b)) + np.repeat(a_cuts + 1, b_sizes)] = b_code
 
     ends = np.searchsorted(a_cuts, a_last) + 1  # groups up to each text's end
     pairs = a[a_cuts] << 32 | b[b_cuts]
@@ -141,7 +144,7 @@ def aligned(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> Dat
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             texts = [text or "" for text in batch["text"].to_pylist()]
             *columns, links = zip(*align_texts(texts, byte_vocabulary, piece_vocabulary))
             offsets = np.cumsum([0] + [len(link[0]) if link else 0 for link in links])
