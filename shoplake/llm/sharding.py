@@ -28,6 +28,8 @@ SEED = 20
 #: A bucket holds about so many bytes of text, and at most about so many rows.
 BUCKET_BYTES = 32 << 20
 BUCKET_ROWS = 200_000
+#: A task shuffles at most about so many buckets, one after the other.
+TASK_BUCKETS = 8
 #: The first slots of up to so many buckets are broadcast (about 50 MB); more are joined by a shuffle.
 BROADCAST_BUCKETS = 1 << 20
 
@@ -80,6 +82,9 @@ def write_shards(
     buckets = F.array(*map(F.lit, needed))
     rows = rows.withColumn("shard", shard)
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("place", "copy"), F.get(buckets, F.col("shard"))).cast("long"))
+    tasks = sum(needed) // TASK_BUCKETS
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, "shard", "bucket")
 
     def fisher_yates(group: pa.Table) -> pa.Table:
         group = group.sort_by([("place", "ascending"), ("copy", "ascending")])
