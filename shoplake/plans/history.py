@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.feeds import ORDERS
 from shoplake.functions import parse_event_time
 from shoplake.operators.cleaning import is_valid
+from shoplake.operators.ranking import group_percentiles
 from shoplake.session import store_dir, use_utc
 from shoplake.sources import TableStore, read_bronze
 
@@ -153,12 +154,9 @@ def fulfilment_by_product(raw: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min_by("product_id", F.struct("event_time", "kafka_partition", "kafka_offset")).alias("product_id"))
     )
-    timed = times.join(products, "order_id")
-    return timed.groupBy("product_id", F.date_trunc("month", "first_seen_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("delivered_orders"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours_to_deliver)").alias("median_hours"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY hours_to_deliver)").alias("p90_hours"),
-    )
+    timed = times.join(products, "order_id").withColumn("month", F.date_trunc("month", "first_seen_at"))
+    percents = {"median_hours": 50, "p90_hours": 90}
+    return group_percentiles(timed, ["product_id", "month"], "hours_to_deliver", "order_id", percents, "delivered_orders")
 
 
 def fulfilment_time_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,6 +166,20 @@ def fulfilment_time_by_product(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # Expected-result SQL (DuckDB) over the raw table views.
+def _order_messages_sql() -> str:
+    from shoplake.plans.silver import EVENT_TIME_SQL
+
+    allowed = ", ".join(f"'{v}'" for v in ORDERS.allowed_values)
+    required = " AND ".join(f"{c} IS NOT NULL" for c, _ in ORDERS.required)
+    return (
+        f"SELECT * FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM orders_bronze "
+        f"WHERE {required} AND amount > 0 AND status IN ({allowed})) WHERE event_time IS NOT NULL"
+    )
+
+
+ORDER_MESSAGES_SQL = _order_messages_sql()
+
+
 def _expected_sql() -> str:
     from shoplake.plans.silver import EVENT_TIME_SQL
 

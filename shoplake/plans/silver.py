@@ -184,7 +184,7 @@ def _event_time_sql(col: str) -> str:
     )
 
 
-def _survivor_order_sql(feed: Feed) -> str:
+def survivor_order_sql(feed: Feed) -> str:
     return ", ".join(f"{c} ASC NULLS FIRST" for c in survivor_order(feed))
 
 
@@ -198,7 +198,7 @@ def _clean_sql(feed: Feed) -> str:
     return (
         f"SELECT {cols} FROM ("
         f"SELECT *, row_number() OVER (PARTITION BY {feed.key} "
-        f"ORDER BY {_survivor_order_sql(feed)}) AS rn FROM {feed.bronze_table}) d "
+        f"ORDER BY {survivor_order_sql(feed)}) AS rn FROM {feed.bronze_table}) d "
         f"WHERE rn = 1 AND {required} AND {feed.positive} > 0 "
         f"AND {feed.allowed_column} IN ({allowed})"
     )
@@ -211,7 +211,7 @@ def survivors_sql(feed: Feed) -> str:
     return (
         f"SELECT *, {_event_time_sql('timestamp')} AS t FROM ("
         f"SELECT *, row_number() OVER (PARTITION BY {feed.key} "
-        f"ORDER BY {_survivor_order_sql(feed)}) AS rn FROM {feed.bronze_table}) d "
+        f"ORDER BY {survivor_order_sql(feed)}) AS rn FROM {feed.bronze_table}) d "
         f"WHERE rn = 1 AND {required} AND {feed.positive} > 0 "
         f"AND {feed.allowed_column} IN ({allowed})"
     )
@@ -247,7 +247,7 @@ def _rejects_sql(feed: Feed) -> str:
         f"SELECT {cols}, reason FROM (SELECT {cols}, CASE WHEN rn > 1 THEN 'duplicate' "
         + " ".join(whens)
         + f" END AS reason FROM (SELECT *, row_number() OVER (PARTITION BY {feed.key} "
-        f"ORDER BY {_survivor_order_sql(feed)}) AS rn "
+        f"ORDER BY {survivor_order_sql(feed)}) AS rn "
         f"FROM {feed.bronze_table}) r) x WHERE reason IS NOT NULL"
     )
 
