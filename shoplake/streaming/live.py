@@ -243,7 +243,7 @@ def stream_silver(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "
             merger.initialize(batch.limit(0), run_time)
         merger.merge_rows(batch, run_time)
         batch.unpersist()
-        store.expire(merger.name, run_time - KEEP_VERSIONS)
+        merger.expire(run_time - KEEP_VERSIONS)
 
     query = (
         to_bronze(topic_stream(spark, source_dir, feed, fmt, options), feed)
