@@ -171,7 +171,7 @@ def table_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # Expected-result SQL (DuckDB) over the raw table views.
 def _expected_sql() -> dict[str, str]:
     from shoplake.plans.marts import STG_ORDERS_SQL, _mean_sql, _money_sql, _pct_sql
-    from shoplake.plans.silver import EVENT_TIME_SQL, _survivor_order_sql
+    from shoplake.plans.silver import EVENT_TIME_SQL, survivor_order_sql
 
     stg = f"({STG_ORDERS_SQL})"
     money = _money_sql("amount")
@@ -191,7 +191,7 @@ def _expected_sql() -> dict[str, str]:
         "allowed": f"SELECT * FROM orders_bronze WHERE status IN ({allowed})",
         "dedup": (
             f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id "
-            f"ORDER BY {_survivor_order_sql(ORDERS)}) AS rn FROM orders_bronze) WHERE rn = 1"
+            f"ORDER BY {survivor_order_sql(ORDERS)}) AS rn FROM orders_bronze) WHERE rn = 1"
         ),
         "row_count": counts,
         "group_count": f"SELECT product_id, count(*) AS orders FROM {stg} GROUP BY 1",
