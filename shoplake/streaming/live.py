@@ -219,7 +219,9 @@ def stream_dedup_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/dedup_orders")
 
 
-def stream_silver(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "parquet", options=None) -> DataFrame:
+def stream_silver(
+    spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "parquet", options=None, buckets: int = 8
+) -> DataFrame:
     """Keep a feed's clean table current from its topic, micro-batch by micro-batch.
 
     Each micro-batch is decoded into raw-table rows and merged into the clean
@@ -227,14 +229,15 @@ def stream_silver(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "
     full rebuild over every message seen so far (dedup before validation,
     least position wins).  A replayed micro-batch merges rows already merged
     and changes nothing.  Versions replaced more than :data:`KEEP_VERSIONS` ago go, so
-    that storage stays level while readers of a recent one can finish.
+    that storage stays level while readers of a recent one can finish.  The table starts
+    empty, so ``buckets`` tells into how many parts it is split.
     """
     from shoplake.plans.incremental import CleanTableMerger
     from shoplake.streaming.ingest import to_bronze
 
     use_utc(spark)
     store = TableStore(spark, f"{live_root(spark, source_dir)}/{feed.silver_table}")
-    merger = CleanTableMerger(store, feed)
+    merger = CleanTableMerger(store, feed, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         run_time = dt.datetime.now(dt.timezone.utc)
