@@ -5,25 +5,28 @@ cut into whole sequences and one shorter first piece.  Pieces are packed in grou
 of bounded size, so that packing runs in parallel.  In a group, best fit in
 decreasing order fills the sequences; then a local search empties the least filled
 ones: it moves a piece to another sequence, exchanges it for a smaller one, or
-exchanges two for one, always so that the sum of squared fills grows.
+exchanges two for one, always so that the sum of squared fills grows.  The same search
+then empties underfull sequences that different groups left.
 """
 
 from __future__ import annotations
 
 import os
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations_with_replacement
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import text_slices
 from shoplake.llm.vocabulary import encoding
+from shoplake.session import shared_dir
 from shoplake.sources.tables import read_table
 
 CAPACITY = 1024
@@ -31,6 +34,7 @@ END_TOKEN = 2
 #: Pieces are packed in groups of about as many documents.
 GROUP_DOCUMENTS = 4000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_NAMES = [field.split()[0] for field in PIECE.split(", ")]
 
 
 def _pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, int]]:
@@ -52,8 +56,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
                 for piece in _pieces(np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END_TOKEN), capacity)
             ]
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            names = ("doc_id", "piece", "start", "length", "ids_crc32")
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], PIECE_NAMES)
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE)
 
@@ -86,6 +89,8 @@ def _best_exchange(giver: tuple[int, ...], taker: tuple[int, ...], room: int) ->
             gain = sum(given) - sum(got)
             if best < gain <= room:
                 best, exchange = gain, (given, got)
+            if best == room:
+                return exchange
     return exchange
 
 
@@ -116,27 +121,61 @@ def empty_bins(bins: list[list[int]], capacity: int) -> list[list[int]]:
     return full + under
 
 
-def pack(pieces: DataFrame, documents: int, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to each piece; ``documents`` tells how many groups to make."""
-    groups = max(1, -(-documents // GROUP_DOCUMENTS))
-
-    def place(group: pa.Table) -> pa.Table:
-        number = group["pack_group"][0].as_py()
-        group = group.drop(["pack_group"]).sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = group["length"].to_numpy()
+def _pack_groups(pieces: DataFrame, group: Column, first: int, capacity: int) -> DataFrame:
+    """Pack each group of pieces; sequences that exist already (``sequence_id``) are where the search starts.
+
+    Groups are numbered from ``first`` on.  ``fill`` is the length of a piece's sequence.
+    """
+    begun = "sequence_id" in pieces.columns
+
+    def place(table: pa.Table) -> pa.Table:
+        number = first + table["pack_group"][0].as_py()
+        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        lengths = table["length"].to_numpy()
+        if begun:
+            held = defaultdict(list)
+            for length, sequence in zip(lengths.tolist(), table["sequence_id"].to_pylist()):
+                held[sequence].append(length)
+            bins = [held[sequence] for sequence in sorted(held)]
+        else:
+            bins = best_fit(lengths.tolist(), capacity)
         next_row = dict(zip(*(x.tolist() for x in np.unique(-lengths, return_index=True))))
-        sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-        for i, sizes in enumerate(empty_bins(best_fit(lengths.tolist(), capacity), capacity)):
+        sequence, offset, fill = (np.zeros(len(lengths), np.int64) for _ in range(3))
+        for i, sizes in enumerate(empty_bins(bins, capacity)):
             at = 0
             for size in sizes:
                 row = next_row[-size]
                 next_row[-size] = row + 1
-                sequence[row], offset[row] = number << 32 | i, at
+                sequence[row], offset[row], fill[row] = number << 32 | i, at, sum(sizes)
                 at += size
-        return group.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        table = table.select(PIECE_NAMES)
+        for name, column in (("sequence_id", sequence), ("offset", offset), ("fill", fill)):
+            table = table.append_column(name, pa.array(column))
+        return table
+
+    dealt = pieces.withColumn("pack_group", group)
+    return dealt.groupBy("pack_group").applyInArrow(place, PIECE + ", sequence_id long, offset long, fill long")
 
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("pack_group").applyInArrow(place, PIECE + ", sequence_id long, offset long")
+
+def pack(pieces: DataFrame, documents: int, capacity: int = CAPACITY) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to each piece; ``documents`` tells how many groups to make.
+
+    Every group leaves a few underfull sequences.  Those of many groups meet in new
+    groups, where the search empties some of them, and so on until one group holds
+    them all, or until more than three quarters of the groups stay.
+    """
+    groups, first, done = max(1, -(-documents // GROUP_DOCUMENTS)), 0, []
+    packed = _pack_groups(pieces, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)), first, capacity)
+    while groups > 1:
+        shared_dir(pieces.sparkSession)
+        packed = packed.checkpoint()
+        rest = packed.where(F.col("fill") < capacity)
+        fewer = max(1, -(-rest.count() // GROUP_DOCUMENTS))
+        done.append(packed.where(F.col("fill") == capacity))
+        first += groups
+        packed = _pack_groups(rest, F.pmod(F.xxhash64("sequence_id"), F.lit(fewer)), first, capacity)
+        groups = fewer if fewer <= 0.75 * groups else 1
+    return reduce(DataFrame.union, done, packed).drop("fill")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:

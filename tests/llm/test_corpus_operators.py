@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -110,6 +111,47 @@ def test_packing_places_every_token_once(spark):
         assert own.length.sum() <= 1024
 
 
+def test_underfull_sequences_of_groups_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_DOCUMENTS", 150)
+    rng = random.Random(8)
+    sizes = [rng.randint(1, 120) for _ in range(2250)]
+    pieces = spark.createDataFrame([(i, 0, 0, size, 0) for i, size in enumerate(sizes)], packing.PIECE)
+    by_group = pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(15))).agg(F.collect_list("length").alias("sizes")).collect()
+    best_fit = sum(len(packing.best_fit(row.sizes, 1024)) for row in by_group)
+    rows = packing.pack(pieces, len(sizes)).toPandas()
+    assert sorted(rows.doc_id) == list(range(2250))
+    for _, own in rows.sort_values("offset").groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *own.length.cumsum().tolist()[:-1]]
+        assert own.length.sum() <= 1024
+    least = -(-sum(sizes) // 1024)
+    assert least <= rows.sequence_id.nunique() <= least + 1 < best_fit
+
+
+def test_few_sizes_are_packed_into_the_fewest_bins():
+    def fewest(sizes, bins=()):
+        """Try every bin for every size."""
+        if not sizes:
+            return len(bins)
+        tries = [bins[:i] + (b + sizes[0],) + bins[i + 1 :] for i, b in enumerate(bins) if b + sizes[0] <= 12]
+        return min(fewest(sizes[1:], t) for t in [*tries, (*bins, sizes[0])])
+
+    rng = random.Random(2)
+    more = 0
+    for _ in range(60):
+        sizes = [rng.randint(1, 8) for _ in range(7)]
+        more += len(packing.empty_bins(packing.best_fit(sizes, 12), 12)) - fewest(sizes)
+    assert more <= 1
+
+
+def test_pieces_have_the_checksums_of_the_library_ids(spark):
+    texts = [*ODD_TEXTS, "word " * 2500]
+    library = Tokenizer.from_file(TOKENIZER)
+    for row in packing.tokenized_pieces(made_up_documents(spark, texts), TOKENIZER).collect():
+        ids = [*library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, packing.END_TOKEN]
+        part = np.array(ids[row.start : row.start + row.length], "<u4")
+        assert len(part) == row.length and crc32(part.tobytes()) == row.ids_crc32
+
+
 def test_exchanges_empty_a_bin():
     bins = [[6, 3], [6, 3], [2, 2, 2]]  # 24 in three bins of 12; two are enough
     better = packing.empty_bins(bins, 12)
