@@ -51,11 +51,30 @@ class Merges:
         self.rank = {pair: i for i, pair in enumerate(pairs)}
         self.tokens = {bytes([byte]) for byte in range(256)} | {left + right for left, right in pairs}
         self.beginnings = {token[:i] for token in self.tokens for i in range(1, len(token))}
-        self.kept = lru_cache(maxsize=1 << 18)(self._kept)
-
-    def _kept(self, *tokens: bytes) -> bool:
-        """Whether the merges make exactly these tokens of their joined bytes."""
-        parts = [bytes([byte]) for byte in b"".join(tokens)]
+        self.made = {left + right: (i, left, right) for (left, right), i in self.rank.items()}
+        self.stays_whole = lru_cache(maxsize=None)(self._stays_whole)  # one entry a token
+
+    def apart(self, left: bytes, right: bytes) -> bool:
+        """Whether no merge joins bytes of two neighbouring tokens.
+
+        Undoes the merges that made the tokens, the last one first.  What then meets
+        at the border must not have a merge that comes before those undone.
+        """
+        limit = len(self.rank)
+        byte = (-1, b"", b"")
+        while self.rank.get((left, right), limit) >= limit:
+            (last, _, inner), (first, outer, _) = self.made.get(left, byte), self.made.get(right, byte)
+            if last > first:
+                limit, left = last, inner
+            elif first >= 0:
+                limit, right = first + 1, outer  # equal merges happen from left to right
+            else:
+                return True
+        return False
+
+    def _stays_whole(self, token: bytes) -> bool:
+        """Whether the merges make this one token of its bytes."""
+        parts = [bytes([byte]) for byte in token]
         while len(parts) > 1:
             best = min(range(len(parts) - 1), key=lambda i: self.rank.get((parts[i], parts[i + 1]), len(self.rank)))
             pair = (parts[best], parts[best + 1])
@@ -67,7 +86,7 @@ class Merges:
                 merged.append(pair[0] + pair[1] if together else parts[i])
                 i += 1 + together
             parts = merged
-        return tuple(parts) == tokens
+        return len(parts) == 1
 
 
 #: Where a growing token may have begun: its bytes so far, the token before it, and the tokens up to there less those up to now.
@@ -143,11 +162,10 @@ class Transducer:
         total = 0
         for byte in char.encode("utf-8", "surrogatepass"):
             longer = [(begun + bytes([byte]), before, less) for begun, before, less in piece]
-            token, added = next(
-                (token, less + 1)
-                for token, before, less in longer
-                if token in self.merges.tokens and self.merges.kept(*filter(None, (before, token)))
-            )
+            for token, before, less in longer:
+                if token in self.merges.tokens and self.merges.stays_whole(token) and (not before or self.merges.apart(before, token)):
+                    added = less + 1
+                    break
             growing = [(begun, before, less - added) for begun, before, less in longer if begun in self.merges.beginnings]
             piece = (*growing, (b"", token, 0))
             total += added
