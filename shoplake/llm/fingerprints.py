@@ -9,13 +9,15 @@ share of equal sketches falls with every insertion, deletion and move.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.llm.batches import text_slices
 from shoplake.llm.near_duplicates import mixed
 from shoplake.session import shared_dir
 from shoplake.sources.tables import read_table
@@ -26,8 +28,6 @@ SKETCHES = 48
 TUPLE = 2
 #: Long texts are hashed in stretches, to bound memory.
 STRETCH = 1 << 14
-#: Neighbours by id are brought together in ranges of about so many documents.
-RANGE_DOCUMENTS = 2000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,60 +83,79 @@ def likeness(one: str, other: str) -> float:
     return float((a == b).mean() ** (1 / TUPLE))
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """Ranges of ``docs`` (``doc_id``, ``text``) in which each document is with the next one by descending id.
-
-    The result adds ``range`` and ``guest``.  The first document of a range is also
-    a guest in the range above it, whose last document it follows; the very first
-    is a guest in the lowest.  Range bounds are estimated, but which document is
-    first in its range is exact.  The broadcast table has a row per range, so it is
-    a few bytes for every thousand documents.
-    """
-    shared_dir(docs.sparkSession)
-    ids = docs.select("doc_id").where("doc_id is not null")
-    ranges = max(1, ids.count() // RANGE_DOCUMENTS)
-    cuts = ids.stat.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
-    bounds = F.array(*map(F.lit, sorted(set(cuts)))).cast("array<double>")
-    in_range = F.size(F.filter(bounds, lambda b: b < F.col("doc_id").cast("double")))
-    tops = sorted(tuple(row) for row in ids.groupBy(in_range.alias("range")).agg(F.max("doc_id")).collect())
-    above = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}
-    visits = docs.sparkSession.createDataFrame([*above.items()], "top long, visited int")
-    homes = docs.where("doc_id is not null").withColumn("range", in_range).join(F.broadcast(visits), F.col("doc_id") == F.col("top"), "left")
-    stays = F.array(F.struct("range", F.lit(False).alias("guest")), F.struct(F.col("visited").alias("range"), F.lit(True).alias("guest")))
-    return homes.select("doc_id", "text", F.explode(stays).alias("stay")).select("doc_id", "text", "stay.*").where("range is not null")
-
-
 FINGERPRINTS = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double"
 )
+NAMES = [field.split()[0] for field in FINGERPRINTS.split(", ")]
+
+
+def comparison(doc_id: int, text: str, own: str, after: str, next_print: str) -> tuple:
+    """The result's row for a document and the text after it, given the fingerprints of both."""
+    half = len(text) // 2
+    edited = text[: len(text) - half] + after[:half]
+    edited_print = fingerprint(edited)
+    digest = sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
+    return doc_id, len(text), digest, own, edited_print, likeness(own, edited_print), likeness(own, next_print)
+
+
+def _compare_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each row of a sorted partition with the next one.
+
+    The last row's next one is in another partition.  It comes out uncompared, with
+    its text, the text of the partition's first row, and the partition's number.
+    """
+    kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2, pa.int32(), pa.string(), pa.string()]
+
+    def made(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*NAMES, "part", "text", "first_text"])
+
+    first = held = part = None
+    for batch in text_slices(batches, "text"):
+        rows, part = [], batch["part"][0].as_py()
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            now = doc_id, text, fingerprint(text)
+            if held is None:
+                first = text
+            else:
+                rows.append((*comparison(*held, *now[1:]), None, None, None))
+            held = now
+        yield made(rows)
+    if held is not None:
+        yield made([(held[0], *[None] * 6, part, held[1], first)])
+
+
+def _compare_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare ``text`` with ``after`` in each row."""
+    for batch in text_slices(batches, "text"):
+        rows = [comparison(i, t, fingerprint(t), a, fingerprint(a)) for i, t, a in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "after")))]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], NAMES)
 
 
 def compare_with_edited(docs: DataFrame) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how near they are.
 
     The edited text has the second half replaced by as many characters from the
-    begin of the next document, or all it has.  A null text is empty; rows without
-    an id have no neighbours and are left out; copies of a row follow each other.
+    begin of the next document by descending id, or all it has; after the last
+    comes the first.  A null text is empty; rows without an id have no neighbours
+    and are left out; copies of a row follow each other.
+
+    Documents are sorted into ranges of ids, and each task reads its range once, a
+    few texts at a time.  Only the last document of each range is compared afterwards.
     """
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("guest", "ascending"), ("doc_id", "descending"), ("text", "ascending")])
-        ids, guests = group["doc_id"].to_pylist(), group["guest"].to_pylist()
-        texts = [text or "" for text in group["text"].to_pylist()]
-        prints = [fingerprint(text) for text in texts]
-        rows = []
-        for i in range(guests.index(True) if True in guests else len(ids)):
-            after = (i + 1) % len(ids)
-            half = len(texts[i]) // 2
-            edited = texts[i][: len(texts[i]) - half] + texts[after][:half]
-            edited_print = fingerprint(edited)
-            digest = sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-            near = likeness(prints[i], edited_print), likeness(prints[i], prints[after])
-            rows.append((ids[i], len(texts[i]), digest, prints[i], edited_print, *near))
-        names = [field.split()[0] for field in FINGERPRINTS.split(", ")]
-        return pa.table(dict(zip(names, map(list, zip(*rows)))))
-
-    return with_next(docs).groupBy("range").applyInArrow(compare, FINGERPRINTS)
+    shared_dir(docs.sparkSession)
+    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    order = F.col("doc_id").desc(), F.xxhash64("text")
+    ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    compared = ranges.mapInArrow(_compare_neighbours, FINGERPRINTS + ", part int, text string, first_text string").checkpoint()
+
+    ends = compared.where("part is not null").select("doc_id", "part", "text", "first_text")  # a row for each range
+    by_range = Window.orderBy("part")
+    following = F.coalesce(F.lead("part").over(by_range), F.first("part").over(by_range))
+    after = ends.select(F.col("part").alias("next_part"), F.col("first_text").alias("after"))
+    pairs = ends.select("part").withColumn("next_part", following).join(ends, "part").join(after, "next_part")
+    return compared.where("part is null").select(*NAMES).union(pairs.select("doc_id", "text", "after").mapInArrow(_compare_pairs, FINGERPRINTS))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
