@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +48,26 @@ def test_clean_and_recovered_rows_hold_every_usable_record_once(spark):
         raw = read_bronze(spark, source, feed)
         usable = raw.withColumn(feed.allowed_column, recovery.tidied(F.col(feed.allowed_column))).where(recovery.is_valid(feed))
         assert both.count() == both.distinct().count() == usable.select(feed.key).distinct().count()
+
+
+def test_endless_visit_takes_one_row_and_each_path_is_written_once(spark, monkeypatch):
+    # Made-up views of a program that never pauses, past midnight, and orders a minute after each view.
+    begin = dt.datetime(2026, 5, 1, 22)
+    times = [begin + dt.timedelta(minutes=10 * i) for i in range(40)]
+    pages = [f"sku é{i // 4}" if i % 4 else "home" for i in range(40)]
+    views = spark.createDataFrame(
+        [(f"s{i:02}", "program", page, 5, "mobile", at) for i, (page, at) in enumerate(zip(pages, times))],
+        "session_id string, user_id string, page_viewed string, duration_seconds int, device string, session_timestamp timestamp",
+    )
+    orders = spark.createDataFrame(
+        [(f"o{i}-{n}", "program", 1.25, at + dt.timedelta(minutes=1)) for i, at in enumerate(times) for n in range(3)],
+        "order_id string, user_id string, amount double, order_timestamp timestamp",
+    )
+    visit, = browsing.ordering_visits(orders, views).collect()
+    assert sum(step.orders or 0 for step in visit.steps) == 120 and len(visit.steps) <= 21  # midnight may add one
+    want = Counter()
+    for i in range(40):
+        want[" > ".join(page for page, _ in groupby(pages[: i + 1]))] += 3
+    monkeypatch.setattr(browsing, "PATH_BYTES", 200)  # several shares of the visit's paths
+    got = browsing.paths_to_orders(orders, views).collect()
+    assert sorted(map(tuple, got)) == sorted((path, n, 1, 1.25 * n) for path, n in want.items())
