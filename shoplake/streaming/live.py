@@ -38,7 +38,7 @@ LATENESS = "21 days"
 #: How long a continuously merged table keeps the versions it replaced.
 KEEP_VERSIONS = dt.timedelta(hours=1)
 #: Change this with the rules of any live query: old state and results don't fit new rules.
-RULES_VERSION = "rules-3"
+RULES_VERSION = "rules-4"
 
 
 def decoded_stream(spark: SparkSession, source_dir: str, feed: Feed, fmt: str = "parquet", options=None) -> DataFrame:

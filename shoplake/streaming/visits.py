@@ -1,14 +1,16 @@
 """Live user visits: page views of one user with less than half an hour between them.
 
-The stream keeps each user's open visits as state.  A view that arrives late or out of
+The stream keeps the users' open visits as state.  A view that arrives late or out of
 order extends the visit it belongs to, and joins two visits if it closes the gap
 between them, so the order of arrival never shows in the result.  A visit closes, and
 is written to the sink once, when nothing has arrived for it within the lateness
 allowance.  The visits still open when the topic ends are read from the stream's state,
 which stays as it is: if the topic goes on after all, they go on too.
 
-Repeated messages are dropped first, spread over all tasks.  One user's views of a
-micro-batch then pass through one task, a chunk at a time; it holds the open visits only.
+Repeated messages are dropped first, spread over all tasks.  Users are dealt to a fixed
+number of groups, since a call of Python for each user would cost far more than the
+user's few views.  A group's views of a micro-batch pass through one task, a chunk at a
+time; it holds the open visits only.
 """
 
 from __future__ import annotations
@@ -25,26 +27,28 @@ from shoplake.session import use_utc
 from shoplake.streaming.live import decoded_stream, live_root, qualified, without_repeats
 
 GAP_SECONDS = 1800
+#: Users are dealt to so many groups.  A checkpoint holds for one number only.
+GROUPS = 1024
 #: First and last view, number of views, their duration, and the last arrival; times in microseconds.
-VISIT = ["start", "last", "page_views", "total_duration", "arrived"]
-VISIT_TYPE = ", ".join(f"{name} long" for name in VISIT)
-STATE_TYPE = ", ".join(f"{name} array<long>" for name in VISIT)
-
-
-def join_visits(visits: Iterable[tuple[int, ...]], gap_seconds: int = GAP_SECONDS) -> list[tuple[int, ...]]:
-    """One user's visits, with those joined that are less than ``gap_seconds`` apart."""
-    joined: list[tuple[int, ...]] = []
-    for start, last, views, duration, arrived in sorted(visits):
-        if joined and start - joined[-1][1] < gap_seconds * 1_000_000:
-            begin, end, n, total, latest = joined.pop()
-            joined.append((begin, max(end, last), n + views, total + duration, max(latest, arrived)))
+VISIT = ["user_id", "start", "last", "page_views", "total_duration", "arrived"]
+VISIT_TYPE = "user_id string, " + ", ".join(f"{name} long" for name in VISIT[1:])
+STATE_TYPE = "user_id array<string>, " + ", ".join(f"{name} array<long>" for name in VISIT[1:])
+
+
+def join_visits(visits: Iterable[tuple], gap_seconds: int = GAP_SECONDS) -> list[tuple]:
+    """The visits of some users, with those of a user joined that are less than ``gap_seconds`` apart."""
+    joined: list[tuple] = []
+    for user, start, last, views, duration, arrived in sorted(visits):
+        if joined and user == joined[-1][0] and start - joined[-1][2] < gap_seconds * 1_000_000:
+            _, begin, end, n, total, latest = joined.pop()
+            joined.append((user, begin, max(end, last), n + views, total + duration, max(latest, arrived)))
         else:
-            joined.append((start, last, views, duration, arrived))
+            joined.append((user, start, last, views, duration, arrived))
     return joined
 
 
-def _update_user(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a micro-batch's visits to the user's open ones and emit those that close."""
+def _update_users(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a micro-batch's visits to the open ones of a group of users and emit those that close."""
     visits = [*zip(*state.get)] if state.exists else []
     if not state.hasTimedOut:
         for frame in frames:
@@ -53,11 +57,12 @@ def _update_user(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupSt
     closed = [visit for visit in visits if visit[-1] // 1000 < now]
     still_open = [visit for visit in visits if visit[-1] // 1000 >= now]
     if still_open:
-        state.update(tuple([int(x) for x in column] for column in zip(*still_open)))
+        users, *figures = zip(*still_open)
+        state.update(([*users], *([int(x) for x in column] for column in figures)))
         state.setTimeoutTimestamp(int(min(visit[-1] for visit in still_open) // 1000 + 1))
     elif state.exists:
         state.remove()
-    yield pd.DataFrame([(key[0], *visit) for visit in closed], columns=["user_id", *VISIT])
+    yield pd.DataFrame(closed, columns=VISIT)
 
 
 def closing_visits(stream: DataFrame) -> DataFrame:
@@ -73,8 +78,9 @@ def closing_visits(stream: DataFrame) -> DataFrame:
         F.unix_micros("arrival_time").alias("arrived"),
         "arrival_time",
     )
-    return single.groupBy("user_id").applyInPandasWithState(
-        _update_user, f"user_id string, {VISIT_TYPE}", STATE_TYPE, "append", GroupStateTimeout.EventTimeTimeout
+    dealt = single.withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(GROUPS)))
+    return dealt.groupBy("users").applyInPandasWithState(
+        _update_users, VISIT_TYPE, STATE_TYPE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -84,7 +90,7 @@ def open_visits(spark: SparkSession, checkpoint: str) -> DataFrame:
     number = operators.where(F.col("operatorName") == "applyInPandasWithState").first()["operatorId"]
     state = spark.read.format("statestore").option("operatorId", number).load(checkpoint)
     visits = F.arrays_zip(*[F.col(f"value.groupState.{name}").alias(name) for name in VISIT])
-    return state.select("key.user_id", F.inline(visits))
+    return state.select(F.inline(visits))
 
 
 def stream_user_visits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,7 +108,7 @@ def stream_user_visits(spark: SparkSession, source_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    visits = spark.read.schema(f"user_id string, {VISIT_TYPE}").parquet(sink).unionByName(open_visits(spark, checkpoint))
+    visits = spark.read.schema(VISIT_TYPE).parquet(sink).unionByName(open_visits(spark, checkpoint))
     return visits.select(
         "user_id",
         F.timestamp_micros("start").alias("visit_start"),

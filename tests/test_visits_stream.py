@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -13,7 +13,8 @@ from shoplake.functions import parse_event_time
 from shoplake.operators.cleaning import is_valid
 from shoplake.sources import read_topic
 from shoplake.streaming.ingest import decode_envelopes
-from shoplake.streaming.visits import stream_user_visits
+from shoplake.streaming.live import live_root
+from shoplake.streaming.visits import GROUPS, stream_user_visits
 from tests.conftest import data_dir
 from tests.test_live_streams import _envelopes
 
@@ -76,6 +77,21 @@ def test_a_visit_closes_once_its_allowance_is_over(spark, scratch_dir):
         _envelopes(spark, topic, (number, at, what))
         rows = stream_user_visits(spark, scratch_dir).collect()
     assert sorted((r.visit_start.month, r.page_views) for r in rows) == [(5, 1), (7, 2)]
-    from shoplake.streaming.live import live_root
-
     assert spark.read.parquet(f"{live_root(spark, scratch_dir)}/user_visits").count() == 1
+
+
+def test_state_has_a_row_for_a_group_of_users_not_for_each(spark, scratch_dir):
+    # Made-up views of 3000 users, two each: one visit for even users, two for odd ones.
+    view = {"page_viewed": "home", "duration_seconds": 5, "device": "mobile"}
+    rows = [
+        view | {"session_id": f"s{i}-{n}", "user_id": f"u{i}", "timestamp": f"2026-05-01T10:{n * (20 + i % 2 * 10):02}:00"}
+        for i in range(3000)
+        for n in range(2)
+    ]
+    _envelopes(spark, f"{scratch_dir}/sessions_topic.parquet", *[(i, "2026-05-01T12:00:00", row) for i, row in enumerate(rows)])
+    got = Counter(r.page_views for r in stream_user_visits(spark, scratch_dir).collect())
+    assert got == {2: 1500, 1: 3000}
+    checkpoint = f"{live_root(spark, scratch_dir)}/_checkpoints/user_visits"
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    number = operators.where("operatorName = 'applyInPandasWithState'").first()["operatorId"]
+    assert spark.read.format("statestore").option("operatorId", number).load(checkpoint).count() <= GROUPS
